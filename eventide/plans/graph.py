@@ -31,44 +31,58 @@ def transition_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return transition_probabilities(read_table(spark, data_dir, "link_weights"))
 
 
-def pagerank(edges: DataFrame, iterations: int = 10, damping: float = DAMPING, checkpoint_every: int = 3) -> DataFrame:
+def pagerank(edges: DataFrame, iterations: int = 10, damping: float = DAMPING, checkpoint_every: int = 4) -> DataFrame:
     """Damped rank propagation along normalised edge weights, every rank starting at 1.0.
 
     ``r'(v) = (1 - d)/N + d * (sum_u r(u) p(u, v) + D/N)`` where ``D`` is the
     rank held by vertices without positive outgoing weight, spread evenly.
-    Each step is a join of ranks to edges on the source and a sum per
-    destination (partial per task, so a hub destination is cheap). Lineage is
-    cut with a reliable checkpoint in the session's checkpoint folder.
+    The edge table is hash-partitioned by source once and kept, so each step
+    only moves the rank table: ranks join the edges on the source, and the
+    contributions plus one zero row per vertex are summed per destination (a
+    partial aggregation, so a hub destination is cheap). Lineage is cut with a
+    reliable checkpoint in the session's checkpoint folder.
     """
     spark = edges.sparkSession
     ensure_context_checkpoint(spark)
-    probs = transition_probabilities(edges).filter(F.col("p").isNotNull() & (F.col("p") > 0))
-    probs = probs.persist(StorageLevel.MEMORY_AND_DISK)
-    vertices = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    probs = (
+        transition_probabilities(edges)
+        .filter(F.col("p").isNotNull() & (F.col("p") > 0))
+        .repartition(parts, "src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    ids = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
     has_out = probs.select(F.col("src").alias("id")).distinct().withColumn("__has_out", F.lit(True))
-    vertices = vertices.join(has_out, "id", "left").select(
-        "id", F.coalesce("__has_out", F.lit(False)).alias("has_out")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    vertices = (
+        ids.join(has_out, "id", "left")
+        .select("id", F.coalesce("__has_out", F.lit(False)).alias("has_out"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     n = vertices.count()
+    base = vertices.select("id", "has_out", F.lit(0.0).alias("c"))
     ranks = vertices.select("id", "has_out", F.lit(1.0).alias("rank"))
+    kept = []
     for step in range(1, iterations + 1):
-        dangling = ranks.filter(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("__d"))
-        contrib = (
-            probs.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("__in"))
+        # Rank held by vertices without outgoing weight: one number per step.
+        dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+        flows = probs.join(ranks.select(F.col("id").alias("src"), "rank"), "src").select(
+            F.col("dst").alias("id"), F.lit(None).cast("boolean").alias("has_out"), (F.col("rank") * F.col("p")).alias("c")
         )
-        ranks = (
-            vertices.join(contrib, "id", "left")
-            .crossJoin(F.broadcast(dangling))  # single-row total of dangling rank
-            .select(
-                "id", "has_out",
-                (F.lit((1 - damping) / n)
-                 + F.lit(damping) * (F.coalesce("__in", F.lit(0.0)) + F.col("__d") / F.lit(n))).alias("rank"),
-            )
+        summed = base.unionByName(flows).groupBy("id").agg(F.sum("c").alias("__in"), F.max("has_out").alias("has_out"))
+        ranks = summed.select(
+            "id", "has_out",
+            (F.lit((1 - damping) / n) + F.lit(damping) * (F.col("__in") + F.lit(dangling / n))).alias("rank"),
         )
-        if step % checkpoint_every == 0 and step != iterations:
+        if step == iterations:
+            break
+        if step % checkpoint_every == 0:
             ranks = ranks.checkpoint(eager=True)
+        else:
+            ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK)
+            kept.append(ranks)
+    # Earlier steps are no longer needed; the latest stays cached for the returned ranks.
+    for df in kept[:-1]:
+        df.unpersist()
     return ranks.select("id", "rank")
 
 

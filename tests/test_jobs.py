@@ -180,13 +180,14 @@ def test_shortest_text_round_trips(spark):
     import numpy as np
 
     rnd = random.Random(1)
-    vals = [rnd.uniform(-180, 180) for _ in range(300)] + [21.0, 0.1, 40.8203125, -73.7]
+    vals = [rnd.uniform(-180, 180) for _ in range(300)] + [21.0, 0.1, 40.8203125, -73.7, 0.00012, 12345678.5]
     df = spark.createDataFrame([(v, v) for v in vals], "d double, f float")
     out = df.select("d", "f", shortest_text("d", "double").alias("ds"), shortest_text("f", "float").alias("fs"))
     for r in out.collect():
-        assert r.ds == repr(r.d)
-        assert np.float32(r.fs) == np.float32(r.f)
-        assert r.fs == str(np.float32(r.f))
+        assert float(r.ds) == r.d and "e" not in r.ds.lower()
+        assert np.float32(r.fs) == np.float32(r.f) and "e" not in r.fs.lower()
+        assert r.ds == np.format_float_positional(r.d, unique=True, trim="0")
+        assert r.fs == np.format_float_positional(np.float32(r.f), unique=True, trim="0")
 
 
 def test_topic_decoders_reject_bad_lines(spark):
