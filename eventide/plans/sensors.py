@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import shortest_text
+from eventide.operators.chains import greedy_chain
 from eventide.operators.joins import interval_join
+from eventide.operators.scan import prefix_scan, time_bucket
 from eventide.operators.late import arrival_watermark, tag_late
 from eventide.operators.sequence import full_blocks, quiet_points
 from eventide.operators.windows import cumulative_ticks
+from eventide.session import ensure_context_checkpoint
 from eventide.sources.tables import read_table
 
 
@@ -128,6 +131,54 @@ def late_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_report(readings_of(spark, data_dir))
 
 
+def rising_alerts(readings: DataFrame, hold_seconds: float = 1.0) -> DataFrame:
+    """Alerts for temperatures that keep rising for ``hold`` without a fall.
+
+    Per sensor, in time order: a rise over the previous reading arms a timer
+    if none is armed, a fall disarms it, an equal value changes nothing. The
+    timer fires ``hold`` after arming unless a fall comes at or before that
+    moment; firing alerts and disarms, and only a rise after it re-arms.
+    Falls cut the readings into runs; within a run the armings form a greedy
+    chain (first rise, then the first rise after each firing).
+    """
+    hold_us = int(round(hold_seconds * 1_000_000))
+    rows = readings.dropDuplicates(["sensor_id", "ts"]).filter(F.col("temperature").isNotNull()).select(
+        "sensor_id", "ts", "temperature"
+    )
+    bucket = time_bucket("ts", 3600)
+    prev = prefix_scan(
+        rows, ["sensor_id"], [F.col("ts")], bucket,
+        {"__prev": ("max", F.struct(F.col("ts"), F.col("temperature")))}, include_current=False,
+    ).withColumn("__prev_t", F.col("__prev.temperature"))
+    kinds = prev.withColumn(
+        "kind",
+        F.when(F.col("__prev_t").isNull(), "first")
+        .when(F.col("temperature") > F.col("__prev_t"), "rise")
+        .when(F.col("temperature") < F.col("__prev_t"), "fall")
+        .otherwise("equal"),
+    )
+    ensure_context_checkpoint(readings.sparkSession)
+    runs = prefix_scan(
+        kinds, ["sensor_id"], [F.col("ts")], bucket,
+        {"run": ("sum", F.when(F.col("kind") == "fall", 1).otherwise(0))},
+    ).select("sensor_id", "ts", "kind", "run").checkpoint(eager=True)
+    falls = runs.filter(F.col("kind") == "fall").select(
+        "sensor_id", (F.col("run") - 1).alias("run"), F.col("ts").alias("run_end")
+    )
+    rises = runs.filter(F.col("kind") == "rise").select("sensor_id", "run", "ts")
+    armed = greedy_chain(rises, ["sensor_id", "run"], "ts", hold_us)
+    fire = F.timestamp_micros(F.unix_micros("ts") + F.lit(hold_us))
+    alerts = armed.join(falls, ["sensor_id", "run"], "left").filter(
+        F.col("run_end").isNull() | (F.col("run_end") > fire)
+    )
+    return alerts.select("sensor_id", F.col("ts").alias("armed_at"), fire.alias("alert_time"))
+
+
+def rising_temperature_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert when a sensor's temperature keeps rising for one second without a fall."""
+    return rising_alerts(readings_of(spark, data_dir))
+
+
 # Each start value climbs by one per step until it reaches ten; the loop runs
 # on Spark as a recursive query, one distributed step per level.
 ITERATE_UNTIL_SPARK_SQL = """

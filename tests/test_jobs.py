@@ -233,3 +233,42 @@ def test_asof_revisions_correct_later(spark):
     )
     got = trades.asof_revisions(trades_df, versions).orderBy("revision").collect()
     assert [(r.revision, r.customer_info) for r in got] == [(0, "v10"), (1, "v50")]
+
+
+def _rising_brute_force(rows, hold=1.0):
+    out = []
+    by = {}
+    for sid, t, temp in sorted(set(rows), key=lambda r: (r[0], r[1])):
+        by.setdefault(sid, []).append((t, temp))
+    for sid, seq in by.items():
+        prev, armed = None, None
+        for t, temp in seq:
+            if armed is not None and t > armed + hold:
+                out.append((sid, armed))
+                armed = None
+            if prev is not None:
+                if temp > prev and armed is None:
+                    armed = t
+                elif temp < prev:
+                    armed = None
+            prev = temp
+        if armed is not None:
+            out.append((sid, armed))
+    return sorted(out)
+
+
+def test_rising_alerts_against_sequential_fold(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows = []
+    for sid in ("a", "b"):
+        t, temp = 0.0, 50.0
+        for _ in range(400):
+            t += rnd.choice([0.1, 0.2, 0.3, 0.5, 1.0, 1.5])
+            temp = round(temp + rnd.choice([0.1, 0.1, 0.0, -0.1, 0.2]), 1)
+            rows.append((sid, round(t, 1), temp))
+    rows += rows[:5]
+    df = spark.createDataFrame([(s, ts(t), v) for s, t, v in rows], "sensor_id string, ts timestamp, temperature double")
+    got = sorted((r.sensor_id, round((r.armed_at - T0).total_seconds(), 1)) for r in sensors.rising_alerts(df).collect())
+    assert got == _rising_brute_force(rows) and len(got) > 10
