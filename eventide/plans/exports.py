@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from eventide.functions.text import shortest_text
 from eventide.plans.rides import cleanse_rides
+from eventide.sinks.files import publish_lines
 from eventide.sources import delimited, mbox
 from eventide.sources.tables import read_table
 
@@ -73,18 +74,8 @@ def export_rides_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_rides(lines: DataFrame, target: str, kafka_options: dict[str, str] | None = None) -> None:
-    """Publish ride lines in landing order, keyed by ride id.
-
-    With ``kafka_options`` (needs the Kafka connector on the classpath) lines go
-    to the topic; otherwise they are written as text files under ``target``,
-    sorted by landing time.
-    """
-    ordered = lines.orderBy("arrived_at", "ride_id", "is_start")
-    if kafka_options:
-        (ordered.select(F.col("ride_id").cast("string").alias("key"), "value")
-         .write.format("kafka").options(**kafka_options).save())
-    else:
-        ordered.select("value").write.mode("overwrite").text(target)
+    """Publish ride lines in landing order keyed by ride id (Kafka needs the connector on the classpath)."""
+    publish_lines(lines, target, "ride_id", ["arrived_at", "ride_id", "is_start"], kafka_options)
 
 
 # ---------------------------------------------------------------- DuckDB statements

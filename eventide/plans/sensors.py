@@ -13,6 +13,7 @@ from eventide.operators.late import arrival_watermark, tag_late
 from eventide.operators.sequence import full_blocks, quiet_points
 from eventide.operators.windows import cumulative_ticks
 from eventide.session import ensure_context_checkpoint
+from eventide.sinks.files import write_points
 from eventide.sources.tables import read_table
 
 
@@ -220,9 +221,9 @@ def export_timeseries_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries_points(readings_of(spark, data_dir))
 
 
-def write_points(points: DataFrame, target: str, batch_points: int = 2000) -> None:
-    """Write points in batches of at most ``batch_points`` lines under the configured target folder."""
-    points.select("point").write.mode("append").option("maxRecordsPerFile", batch_points).text(target)
+def write_timeseries_points(points: DataFrame, target: str, batch_points: int = 2000) -> None:
+    """Write points in batches to the configured target (not a default location)."""
+    write_points(points, target, "point", batch_points)
 
 
 # ---------------------------------------------------------------- DuckDB statements
