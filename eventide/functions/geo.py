@@ -8,6 +8,7 @@ double before any arithmetic.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +26,38 @@ def _c(x: Column | str) -> Column:
     return (F.col(x) if isinstance(x, str) else x).cast("double")
 
 
-def in_city(lon: Column | str, lat: Column | str) -> Column:
-    """True when the point lies in the city box, bounds included; null or 0.0 fall outside."""
-    lo, la = _c(lon), _c(lat)
-    return F.coalesce(lo.between(LON_WEST, LON_EAST) & la.between(LAT_SOUTH, LAT_NORTH), F.lit(False))
+def _float_bounds(low: float, high: float) -> tuple[float, float]:
+    """The float range whose values, widened to double, lie in ``[low, high]``."""
+    lo = np.float32(low)
+    if float(lo) < low:
+        lo = np.nextafter(lo, np.float32(np.inf))
+    hi = np.float32(high)
+    if float(hi) > high:
+        hi = np.nextafter(hi, np.float32(-np.inf))
+    return float(lo), float(hi)
+
+
+LON_FLOAT_RANGE = _float_bounds(LON_WEST, LON_EAST)
+LAT_FLOAT_RANGE = _float_bounds(LAT_SOUTH, LAT_NORTH)
+
+
+def _within(x: Column | str, bounds: tuple[float, float], float_range: tuple[float, float], is_float: bool) -> Column:
+    if is_float:
+        col = F.col(x) if isinstance(x, str) else x
+        return (col >= F.lit(float_range[0]).cast("float")) & (col <= F.lit(float_range[1]).cast("float"))
+    return _c(x).between(*bounds)
+
+
+def in_city(lon: Column | str, lat: Column | str, floats: bool = True) -> Column:
+    """The point lies in the city box, bounds included, comparing values widened to double.
+
+    For float columns the test is stated on the float values themselves
+    (with the float bounds equivalent to the double bounds), so Parquet scans
+    can skip row groups. Null is not true, so filters drop it; 0.0 lies outside.
+    """
+    return _within(lon, (LON_WEST, LON_EAST), LON_FLOAT_RANGE, floats) & _within(
+        lat, (LAT_SOUTH, LAT_NORTH), LAT_FLOAT_RANGE, floats
+    )
 
 
 def ride_in_city(prefix: str = "") -> Column:

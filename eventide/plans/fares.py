@@ -12,18 +12,20 @@ from eventide.sources.tables import read_table
 FARE_COLUMNS = ["ride_id", "taxi_id", "driver_id", "start_time", "payment_type", "tip", "tolls", "total_fare", "arrived_at"]
 
 
-def one_fare_per_ride(fares: DataFrame) -> DataFrame:
-    """Drop redelivered fares: per ride the earliest landed row, then the smallest tip (null as 0)."""
-    cols = [c for c in FARE_COLUMNS if c in fares.columns]
-    return first_per_key(
-        fares.select(*cols), ["ride_id"], [F.col("arrived_at"), F.coalesce(F.col("tip"), F.lit(0))]
-    )
+def one_fare_per_ride(fares: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Drop redelivered fares: per ride the earliest landed row, then the smallest tip (null as 0).
+
+    ``columns`` limits the carried columns, so the scan reads only those.
+    """
+    keep = columns if columns is not None else [c for c in FARE_COLUMNS if c in fares.columns]
+    order = [F.col("arrived_at"), F.coalesce(F.col("tip"), F.lit(0))]
+    return first_per_key(fares, ["ride_id"], order, keep=[c for c in keep if c != "ride_id"])
 
 
 def hourly_tips_of(fares: DataFrame) -> DataFrame:
     """Exact tip sum per driver and UTC hour of the ride's start; a null tip is 0."""
     return (
-        one_fare_per_ride(fares)
+        one_fare_per_ride(fares, ["driver_id", "start_time", "tip"])
         .groupBy(F.window("start_time", "1 hour").alias("w"), "driver_id")
         .agg(F.sum(F.coalesce(F.col("tip"), F.lit(0))).cast("decimal(12,2)").alias("tips"))
         .select(F.col("w.end").alias("window_end"), "driver_id", "tips")
@@ -53,7 +55,7 @@ def hourly_top_driver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_fares(fares: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Running count, sum and mean of fares per driver after each ride, in start-time order."""
-    one = one_fare_per_ride(fares).select("driver_id", "ride_id", "start_time", "total_fare")
+    one = one_fare_per_ride(fares, ["driver_id", "start_time", "total_fare"])
     scanned = prefix_scan(
         one,
         ["driver_id"],

@@ -20,7 +20,7 @@ def one_start_per_ride(rides: DataFrame) -> DataFrame:
 def pair_rides_fares(rides: DataFrame, fares: DataFrame) -> DataFrame:
     """Each ride's START with its fare, one row per ride id present on both sides."""
     r = one_start_per_ride(rides).drop("arrived_at")
-    f = one_fare_per_ride(fares).select("ride_id", "payment_type", "tip", "tolls", "total_fare")
+    f = one_fare_per_ride(fares, ["payment_type", "tip", "tolls", "total_fare"])
     return r.join(f, "ride_id").select(
         "ride_id", "taxi_id", "driver_id", "start_time", "payment_type", "tip", "tolls", "total_fare"
     )
@@ -34,7 +34,7 @@ def rides_with_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile(rides: DataFrame, fares: DataFrame) -> DataFrame:
     """Matched pairs, rides without a fare and fares without a ride, one row per ride id."""
     r = one_start_per_ride(rides).select("ride_id", F.col("start_time").alias("r_start"), F.lit(True).alias("has_r"))
-    f = one_fare_per_ride(fares).select(
+    f = one_fare_per_ride(fares, ["start_time", "total_fare"]).select(
         "ride_id", F.col("start_time").alias("f_start"), "total_fare", F.lit(True).alias("has_f")
     )
     j = r.join(f, "ride_id", "full_outer")

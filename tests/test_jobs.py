@@ -41,7 +41,8 @@ def test_city_box_edges(spark):
     df = spark.createDataFrame([(-74.05, 40.7), (-73.7, 40.7), (-73.9, 40.5), (0.0, 0.0), (None, 40.7)],
                                "lon float, lat float")
     got = [r.ok for r in df.select(geo.in_city("lon", "lat").alias("ok")).collect()]
-    assert got == [False, False, True, False, False]
+    assert got == [False, False, True, False, None]
+    assert df.filter(geo.in_city("lon", "lat")).count() == 1
 
 
 def test_long_ride_alert_boundaries(spark):
