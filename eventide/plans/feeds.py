@@ -265,3 +265,35 @@ SELECT window_end, tag, cnt FROM (
     FROM (SELECT ts, unnest(tags) AS tag FROM {_TWEETS_SQL}) GROUP BY 1, 2))
 WHERE r = 1
 """
+
+INGEST_TWEETS_SQL = f"SELECT partition, \"offset\", lang, text, tags, ts FROM {_TWEETS_SQL}"
+
+PROFIT_PER_ARRIVAL_WINDOW_SQL = f"""
+SELECT store_id, make_timestamp(epoch_us(landed_at) // 2000000 * 2000000) AS window_start,
+       CAST(sum(CAST(CAST(amt AS DECIMAL(38,10)) AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS total, count(*) AS cnt
+FROM {_INVOICES_SQL}
+WHERE regexp_full_match(ct, '[0-9]+') AND regexp_full_match(num, '-?[0-9]+') AND store_id IS NOT NULL
+  AND regexp_matches(amt, {_NUM})
+GROUP BY 1, 2
+"""
+
+
+def _cf(i: int) -> str:
+    return f"regexp_split_to_array(value, '[,;][ \\t]*')[{i + 1}]"
+
+
+def _cflt(i: int) -> str:
+    return f"CASE WHEN {_cf(i)} = '' THEN 0.0::FLOAT WHEN regexp_matches({_cf(i)}, {_NUM}) THEN TRY_CAST({_cf(i)} AS FLOAT) END"
+
+
+INGEST_CAR_EVENTS_SQL = f"""
+SELECT partition, "offset", car_id, event_id, consumption, speed, throttle, engine_load, lon, lat, ts FROM (
+  SELECT partition, "offset", {_cf(0)} AS car_id, {_cf(1)} AS event_id, {_cflt(7)} AS consumption, {_cflt(9)} AS speed,
+         {_cflt(12)} AS throttle, {_cflt(19)} AS engine_load, {_cflt(20)} AS lon, {_cflt(21)} AS lat,
+         CASE WHEN regexp_full_match({_cf(22)}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[+-][0-9]{{4}}')
+              THEN try_strptime({_cf(22)}, '%Y-%m-%dT%H:%M:%S%z') END AS ts,
+         len(regexp_split_to_array(value, '[,;][ \\t]*')) AS n
+  FROM {_dedup_sql('car-telemetry')} WHERE value IS NOT NULL)
+WHERE n = 23 AND ts IS NOT NULL AND car_id IS NOT NULL AND event_id IS NOT NULL AND consumption IS NOT NULL
+  AND speed IS NOT NULL AND throttle IS NOT NULL AND engine_load IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL
+"""

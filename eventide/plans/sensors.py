@@ -303,3 +303,9 @@ SELECT sensor_id, ts, CAST(greatest(v, 10) AS BIGINT) AS final_value, CAST(great
 FROM (SELECT DISTINCT ON (sensor_id, ts) sensor_id, ts, CAST(floor(temperature) AS BIGINT) % 11 AS v
       FROM sensor_readings WHERE temperature IS NOT NULL)
 """
+
+EXPORT_TIMESERIES_POINTS_SQL = """
+SELECT sensor_id, ts, 'temperature,key=' || sensor_id || ' value=' || CAST(temperature AS VARCHAR) || ' '
+       || CAST(epoch_ms(ts) AS VARCHAR) AS point
+FROM sensor_readings WHERE temperature IS NOT NULL
+"""
