@@ -17,12 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import prefix_scan
+from eventide.operators.scan import TARGET_ROWS, prefix_scan, spread
 from eventide.session import ensure_context_checkpoint
 
 
 def next_after(
-    df: DataFrame, keys: Sequence[str], ts: str, hold_us: int, bucket_seconds: int = 3600
+    df: DataFrame, keys: Sequence[str], ts: str, hold_us: int, target_rows: int = TARGET_ROWS
 ) -> DataFrame:
     """Adds ``next_us``: time of the first row of the same key strictly after ``ts + hold``."""
     t = F.unix_micros(F.col(ts))
@@ -30,13 +30,16 @@ def next_after(
     probes = df.select(*keys, ((t + F.lit(hold_us)) * 2 + 1).alias("__k"), t.alias("__t"), F.lit(False).alias("__row"))
     scanned = prefix_scan(
         rows.unionByName(probes), list(keys), [F.col("__k")],
-        F.floor(F.col("__k") / F.lit(2 * bucket_seconds * 1_000_000)).cast("long"),
+        spread("__k", target_rows),
         {"next_us": ("min", F.when(F.col("__row"), F.col("__t")))}, frame="range", reverse=True,
     )
-    found = scanned.filter(~F.col("__row")).select(*keys, F.col("__t").alias("__src"), "next_us")
-    return df.join(found, [*[df[k] == found[k] for k in keys], F.unix_micros(df[ts]) == found["__src"]], "left").select(
-        df["*"], found["next_us"]
+    found = scanned.filter(~F.col("__row")).select(
+        *[F.col(k).alias(f"__f_{k}") for k in keys], F.col("__t").alias("__src"), "next_us"
     )
+    cond = F.unix_micros(F.col(ts)) == F.col("__src")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__f_{k}"))
+    return df.join(found, cond, "left").drop("__src", *[f"__f_{k}" for k in keys])
 
 
 def greedy_chain(df: DataFrame, keys: Sequence[str], ts: str, hold_us: int, max_rounds: int = 40) -> DataFrame:
@@ -64,5 +67,8 @@ def greedy_chain(df: DataFrame, keys: Sequence[str], ts: str, hold_us: int, max_
             .checkpoint(eager=True)
         )
         rounds += 1
-    chosen = marked.select(*keys, F.col("src").alias("__chosen"))
-    return df.join(chosen, [*[df[k] == chosen[k] for k in keys], node == chosen["__chosen"]], "left_semi")
+    chosen = marked.select(*[F.col(k).alias(f"__c_{k}") for k in keys], F.col("src").alias("__chosen"))
+    cond = node == F.col("__chosen")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__c_{k}"))
+    return df.join(chosen, cond, "left_semi")

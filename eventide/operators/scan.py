@@ -15,17 +15,74 @@ Only associative aggregates qualify: ``sum``, ``count``, ``max`` and ``min``
 (``max``/``min`` of a struct give "latest value" lookups such as as-of joins).
 The totals side is small, so adaptive execution broadcasts it when its
 measured size allows and shuffles it otherwise.
+
+Bucket widths adapt per key (:func:`spread`): a first aggregation counts each
+key's rows and value range, then a key gets ``ceil(rows / target_rows)``
+equal-width buckets over its range. A sparse key is a single bucket (one
+totals row), a hot key is cut into as many buckets as its size needs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "__scan_bucket"
 
+# Rows a key may put into one bucket before its range is cut further.
+TARGET_ROWS = 1_000_000
+
+
+@dataclass(frozen=True)
+class Spread:
+    """Adaptive buckets over ``value`` (integral, never decreasing along the scan order)."""
+
+    value: Column
+    target_rows: int = TARGET_ROWS
+
+
+def spread(value: Column | str, target_rows: int = TARGET_ROWS) -> Spread:
+    """Buckets of at most about ``target_rows`` rows per key over an integral order value (e.g. epoch micros)."""
+    col = F.col(value) if isinstance(value, str) else value
+    return Spread(col.cast("long"), target_rows)
+
+
+def spread_time(ts: Column | str, target_rows: int = TARGET_ROWS) -> Spread:
+    """Adaptive buckets over a timestamp column."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return Spread(F.unix_micros(col), target_rows)
+
+
+def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Inner equi-join on ``cols`` that also pairs null keys, keeping one copy of each key column."""
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in cols else F.col(c) for c in right.columns])
+    cond = None
+    for c in cols:
+        part = F.col(c).eqNullSafe(F.col(f"__r_{c}"))
+        cond = part if cond is None else cond & part
+    return left.join(renamed, cond, "inner").drop(*[f"__r_{c}" for c in cols])
+
+
+def _with_adaptive_bucket(df: DataFrame, keys: Sequence[str], spec: Spread) -> DataFrame:
+    staged = df.withColumn("__scan_val", spec.value)
+    stats = staged.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__scan_n"),
+        F.min("__scan_val").alias("__scan_lo"),
+        F.max("__scan_val").alias("__scan_hi"),
+    )
+    pieces = F.ceil(F.col("__scan_n") / F.lit(spec.target_rows)).cast("long")
+    stats = stats.select(
+        *keys, "__scan_lo",
+        (F.floor((F.col("__scan_hi") - F.col("__scan_lo")) / pieces) + 1).cast("long").alias("__scan_width"),
+    )
+    # One row per key: adaptive execution broadcasts it when small, else joins by key.
+    joined = staged.crossJoin(stats) if not keys else _join_on(staged, stats, keys)
+    bucket = F.floor((F.col("__scan_val") - F.col("__scan_lo")) / F.col("__scan_width")).cast("long")
+    return joined.withColumn("__scan_in", bucket).drop("__scan_val", "__scan_lo", "__scan_width")
+
 _WITHIN = {
     "sum": F.sum,
     "count": F.count,
@@ -61,7 +118,7 @@ def prefix_scan(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    bucket: Column,
+    bucket: Column | Spread,
     aggs: dict[str, tuple[str, Column]],
     frame: str = "rows",
     include_current: bool = True,
@@ -69,7 +126,8 @@ def prefix_scan(
 ) -> DataFrame:
     """Add running aggregates per key, computed bucket by bucket.
 
-    ``order`` lists ascending sort expressions; ``bucket`` must never decrease
+    ``order`` lists ascending sort expressions; ``bucket`` (a fixed bucket
+    expression, or a :class:`Spread` for adaptive widths) must never decrease
     along that order. ``aggs`` maps output names to ``(kind, value)`` with kind
     one of ``sum``, ``count``, ``max``, ``min``.
 
@@ -88,6 +146,9 @@ def prefix_scan(
         if kind not in _WITHIN:
             raise ValueError(f"unsupported running aggregate {kind!r}")
 
+    if isinstance(bucket, Spread):
+        df = _with_adaptive_bucket(df, keys, bucket)
+        bucket = F.col("__scan_in")
     sort_cols = [o.desc() if reverse else o.asc() for o in order]
     bucket_col = -bucket if reverse else bucket
     if frame == "range" and reverse:
@@ -119,7 +180,7 @@ def prefix_scan(
         _BUCKET,
         *[_ACROSS[aggs[name][0]](F.col(f"__scan_t{i}")).over(w_b).alias(f"__scan_p{i}") for i, name in enumerate(names)],
     )
-    joined = staged.join(prev, on=[*keys, _BUCKET], how="inner")
+    joined = _join_on(staged, prev, [*keys, _BUCKET])
     out = joined
     for i, name in enumerate(names):
         kind = aggs[name][0]

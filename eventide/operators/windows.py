@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import prefix_scan, time_bucket
+from eventide.operators.scan import TARGET_ROWS, prefix_scan, spread
 
 
 def tumbling(ts: str, size: str) -> Column:
@@ -22,7 +22,7 @@ def trailing_count(
     span_seconds: int,
     id_col: str,
     out: str = "cnt",
-    bucket_seconds: int = 3600,
+    target_rows: int = TARGET_ROWS,
 ) -> DataFrame:
     """For each row, the number of rows of its key with time in ``[t - span, t]`` (peers included).
 
@@ -44,7 +44,7 @@ def trailing_count(
         both,
         keys,
         [F.col("__k")],
-        F.floor(F.col("__k") / F.lit(2 * bucket_seconds * 1_000_000)).cast("long"),
+        spread("__k", target_rows),
         {"__c": ("sum", F.col("__w"))},
         frame="range",
     )
@@ -85,6 +85,3 @@ def cumulative_ticks(
         "eval_time",
         F.sum("n").over(w).cast("long").alias("cnt"),
     )
-
-
-__all__ = ["tumbling", "trailing_count", "cumulative_ticks", "time_bucket"]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.late import arrival_watermark
-from eventide.operators.scan import prefix_scan, time_bucket
+from eventide.operators.scan import TARGET_ROWS, prefix_scan, spread_time
 from eventide.operators.sequence import new_minima, next_match, running_position, segment_runs
 from eventide.sources.tables import read_table
 
@@ -34,14 +34,14 @@ def summarize(grouped_rows: DataFrame, keys: list[str]) -> DataFrame:
     return out.withColumn("label", label).select(*SUMMARY_COLUMNS)
 
 
-def sessions(events: DataFrame, gap_seconds: int = 15, bucket_seconds: int = 3600) -> DataFrame:
+def sessions(events: DataFrame, gap_seconds: int = 15, target_rows: int = TARGET_ROWS) -> DataFrame:
     """Driving sessions: a new one starts where the gap to the previous event exceeds ``gap``.
 
     Both steps (previous time, then the session's first time) are running
     maxima on the bucketed prefix scan, so a busy car is not one task.
     """
     t_us = F.unix_micros("ts")
-    bucket = time_bucket("ts", bucket_seconds)
+    bucket = spread_time("ts", target_rows)
     prev = prefix_scan(events, ["car_id"], _order(), bucket, {"__prev": ("max", t_us)}, include_current=False)
     starts = prev.withColumn(
         "__new", F.col("__prev").isNull() | (t_us - F.col("__prev") > F.lit(gap_seconds * 1_000_000))

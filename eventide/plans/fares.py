@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.dedupe import first_per_key
-from eventide.operators.scan import prefix_scan, time_bucket
+from eventide.operators.scan import TARGET_ROWS, prefix_scan, spread_time
 from eventide.sources.tables import read_table
 
 FARE_COLUMNS = ["ride_id", "taxi_id", "driver_id", "start_time", "payment_type", "tip", "tolls", "total_fare", "arrived_at"]
@@ -53,14 +53,14 @@ def hourly_top_driver(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_driver_per_window(hourly_tips_of(read_table(spark, data_dir, "taxi_fares")))
 
 
-def running_fares(fares: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def running_fares(fares: DataFrame, target_rows: int = TARGET_ROWS) -> DataFrame:
     """Running count, sum and mean of fares per driver after each ride, in start-time order."""
     one = one_fare_per_ride(fares, ["driver_id", "start_time", "total_fare"])
     scanned = prefix_scan(
         one,
         ["driver_id"],
         [F.col("start_time"), F.col("ride_id")],
-        time_bucket("start_time", bucket_seconds),
+        spread_time("start_time", target_rows),
         {"cnt": ("count", F.lit(1)), "total": ("sum", F.col("total_fare").cast("decimal(22,2)"))},
         frame="rows",
     )

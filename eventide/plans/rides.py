@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.functions import geo
 from eventide.operators.dedupe import distinct_on, first_per_key
 from eventide.operators.ordering import global_sequence
-from eventide.operators.scan import prefix_scan, time_bucket
+from eventide.operators.scan import TARGET_ROWS, prefix_scan, spread
 from eventide.operators.windows import trailing_count
 from eventide.sources.tables import read_table
 
@@ -211,7 +211,7 @@ def travel_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select("cell", "sector", "n", F.when(F.col("sxx") != 0, F.col("sxy") / F.col("sxx")).alias("slope"))
 
 
-def travel_time_prediction(spark: SparkSession, data_dir: str, bucket_seconds: int = 3600) -> DataFrame:
+def travel_time_prediction(spark: SparkSession, data_dir: str, target_rows: int = TARGET_ROWS) -> DataFrame:
     """Predict each city START's minutes from the ENDs of its cell and sector finished before it.
 
     The model state ``(n, sxx, sxy)`` is a running sum over ENDs ordered by
@@ -226,7 +226,7 @@ def travel_time_prediction(spark: SparkSession, data_dir: str, bucket_seconds: i
                     order_val.alias("__k")),
         ["cell", "sector"],
         [F.col("__k")],
-        F.floor(F.col("__k") / F.lit(2 * bucket_seconds * 1_000_000)).cast("long"),
+        spread("__k", target_rows),
         {
             "n": ("sum", F.when(is_end, 1).otherwise(0)),
             "sxx": ("sum", F.when(is_end, F.col("km") * F.col("km")).otherwise(0.0)),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.functions.text import shortest_text
 from eventide.operators.chains import greedy_chain
 from eventide.operators.joins import interval_join
-from eventide.operators.scan import prefix_scan, time_bucket
+from eventide.operators.scan import prefix_scan, spread_time
 from eventide.operators.late import arrival_watermark, tag_late
 from eventide.operators.sequence import full_blocks, quiet_points
 from eventide.operators.windows import cumulative_ticks
@@ -146,7 +146,7 @@ def rising_alerts(readings: DataFrame, hold_seconds: float = 1.0) -> DataFrame:
     rows = readings.dropDuplicates(["sensor_id", "ts"]).filter(F.col("temperature").isNotNull()).select(
         "sensor_id", "ts", "temperature"
     )
-    bucket = time_bucket("ts", 3600)
+    bucket = spread_time("ts")
     prev = prefix_scan(
         rows, ["sensor_id"], [F.col("ts")], bucket,
         {"__prev": ("max", F.struct(F.col("ts"), F.col("temperature")))}, include_current=False,

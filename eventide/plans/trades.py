@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.joins import asof_lookup
+from eventide.operators.scan import spread
 from eventide.operators.sequence import changelog_counts
 from eventide.sources.tables import read_table
 
-BUCKET_SECONDS = 3600
 
 
 def trades_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def versions_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bucket():
-    return F.floor(F.col("__asof_k") / F.lit(2 * BUCKET_SECONDS * 1_000_000)).cast("long")
+    return spread("__asof_k")
 
 
 def enrich_asof(trades: DataFrame, versions: DataFrame) -> DataFrame:
