@@ -66,7 +66,17 @@ def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFram
     return left.join(renamed, cond, "inner").drop(*[f"__r_{c}" for c in cols])
 
 
-def _with_adaptive_bucket(df: DataFrame, keys: Sequence[str], spec: Spread) -> DataFrame:
+# Per-key statistics up to this many rows are broadcast to the scan; beyond it they are joined by key.
+BROADCAST_KEY_ROWS = 500_000
+
+
+def add_bucket(df: DataFrame, keys: Sequence[str], spec: Spread, name: str = "__scan_in") -> DataFrame:
+    """Add the adaptive bucket column ``name`` (see :class:`Spread`) so several scans can share it.
+
+    The per-key statistics are one row per key. Their row count is checked:
+    within ``BROADCAST_KEY_ROWS`` they are broadcast, so the data is not
+    shuffled for this step; otherwise they are joined by key.
+    """
     staged = df.withColumn("__scan_val", spec.value)
     stats = staged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__scan_n"),
@@ -77,11 +87,13 @@ def _with_adaptive_bucket(df: DataFrame, keys: Sequence[str], spec: Spread) -> D
     stats = stats.select(
         *keys, "__scan_lo",
         (F.floor((F.col("__scan_hi") - F.col("__scan_lo")) / pieces) + 1).cast("long").alias("__scan_width"),
-    )
-    # One row per key: adaptive execution broadcasts it when small, else joins by key.
-    joined = staged.crossJoin(stats) if not keys else _join_on(staged, stats, keys)
+    ).persist()
+    small = stats.count() <= BROADCAST_KEY_ROWS
+    side = F.broadcast(stats) if small else stats
+    joined = staged.crossJoin(side) if not keys else _join_on(staged, side, keys)
     bucket = F.floor((F.col("__scan_val") - F.col("__scan_lo")) / F.col("__scan_width")).cast("long")
-    return joined.withColumn("__scan_in", bucket).drop("__scan_val", "__scan_lo", "__scan_width")
+    return joined.withColumn(name, bucket).drop("__scan_val", "__scan_lo", "__scan_width")
+
 
 _WITHIN = {
     "sum": F.sum,
@@ -147,7 +159,7 @@ def prefix_scan(
             raise ValueError(f"unsupported running aggregate {kind!r}")
 
     if isinstance(bucket, Spread):
-        df = _with_adaptive_bucket(df, keys, bucket)
+        df = add_bucket(df, keys, bucket)
         bucket = F.col("__scan_in")
     sort_cols = [o.desc() if reverse else o.asc() for o in order]
     bucket_col = -bucket if reverse else bucket
@@ -185,5 +197,6 @@ def prefix_scan(
     for i, name in enumerate(names):
         kind = aggs[name][0]
         out = out.withColumn(name, _combine(kind, F.col(f"__scan_p{i}"), F.col(f"__scan_w{i}")))
-    drop = [_BUCKET] + [c for c in out.columns if c.startswith("__scan_")]
+    drop = [_BUCKET, "__scan_in"] + [c for c in out.columns if c.startswith("__scan_v") or c.startswith("__scan_w")
+                                      or c.startswith("__scan_t") or c.startswith("__scan_p")]
     return out.drop(*drop)

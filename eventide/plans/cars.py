@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.late import arrival_watermark
-from eventide.operators.scan import TARGET_ROWS, prefix_scan, spread_time
+from eventide.operators.scan import TARGET_ROWS, add_bucket, prefix_scan, spread_time
 from eventide.operators.sequence import new_minima, next_match, running_position, segment_runs
 from eventide.sources.tables import read_table
 
@@ -41,8 +41,9 @@ def sessions(events: DataFrame, gap_seconds: int = 15, target_rows: int = TARGET
     maxima on the bucketed prefix scan, so a busy car is not one task.
     """
     t_us = F.unix_micros("ts")
-    bucket = spread_time("ts", target_rows)
-    prev = prefix_scan(events, ["car_id"], _order(), bucket, {"__prev": ("max", t_us)}, include_current=False)
+    placed = add_bucket(events, ["car_id"], spread_time("ts", target_rows), "__bucket")
+    bucket = F.col("__bucket")
+    prev = prefix_scan(placed, ["car_id"], _order(), bucket, {"__prev": ("max", t_us)}, include_current=False)
     starts = prev.withColumn(
         "__new", F.col("__prev").isNull() | (t_us - F.col("__prev") > F.lit(gap_seconds * 1_000_000))
     )
