@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,16 +51,36 @@ def build_session(
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Run the session on the UTC clock the feed's times are written in.
+
+    Parsing and formatting of time text (ride lines, mail stamps, month names)
+    follow the session time zone, so jobs pin it to UTC.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+
+    When neither is set and the session runs in local mode, the machine's own
+    disk is the only storage there is, so a fresh folder is created and
+    recorded as the session's checkpoint folder. On a cluster an unset folder
+    is an error: lineage can only be cut in storage every executor reaches.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root and required:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that cut lineage or write "
-            "intermediate tables need a shared folder"
-        )
+        if spark.sparkContext.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="eventide-checkpoints-")
+            spark.conf.set("spark.checkpoint.dir", root)
+        else:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that cut lineage or write "
+                "intermediate tables need a shared folder"
+            )
     return root
 
 

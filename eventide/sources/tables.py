@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventide.session import ensure_utc
+
 TABLES = (
     "taxi_rides",
     "taxi_fares",
@@ -23,5 +25,9 @@ TABLES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table; Catalyst prunes columns and pushes filters into the scan."""
+    """Read one landed table; Catalyst prunes columns and pushes filters into the scan.
+
+    The session is pinned to UTC first, the clock of every time in the feed.
+    """
+    ensure_utc(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
