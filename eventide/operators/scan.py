@@ -38,16 +38,22 @@ TARGET_ROWS = 1_000_000
 
 @dataclass(frozen=True)
 class Spread:
-    """Adaptive buckets over ``value`` (integral, never decreasing along the scan order)."""
+    """Adaptive buckets over ``value`` (integral, never decreasing along the scan order).
+
+    ``max_keys`` states a known bound on the number of distinct keys (such as
+    the cells of a fixed grid); within the broadcast limit the per-key
+    statistics are then broadcast without counting them first.
+    """
 
     value: Column
     target_rows: int = TARGET_ROWS
+    max_keys: int | None = None
 
 
-def spread(value: Column | str, target_rows: int = TARGET_ROWS) -> Spread:
+def spread(value: Column | str, target_rows: int = TARGET_ROWS, max_keys: int | None = None) -> Spread:
     """Buckets of at most about ``target_rows`` rows per key over an integral order value (e.g. epoch micros)."""
     col = F.col(value) if isinstance(value, str) else value
-    return Spread(col.cast("long"), target_rows)
+    return Spread(col.cast("long"), target_rows, max_keys)
 
 
 def spread_time(ts: Column | str, target_rows: int = TARGET_ROWS) -> Spread:
@@ -73,9 +79,10 @@ BROADCAST_KEY_ROWS = 500_000
 def add_bucket(df: DataFrame, keys: Sequence[str], spec: Spread, name: str = "__scan_in") -> DataFrame:
     """Add the adaptive bucket column ``name`` (see :class:`Spread`) so several scans can share it.
 
-    The per-key statistics are one row per key. Their row count is checked:
-    within ``BROADCAST_KEY_ROWS`` they are broadcast, so the data is not
-    shuffled for this step; otherwise they are joined by key.
+    The per-key statistics are one row per key. Without keys they are a single
+    row; with a stated key bound they are broadcast directly; otherwise their
+    row count is checked: within ``BROADCAST_KEY_ROWS`` they are broadcast, so
+    the data is not shuffled for this step, and beyond it they are joined by key.
     """
     staged = df.withColumn("__scan_val", spec.value)
     stats = staged.groupBy(*keys).agg(
@@ -87,9 +94,14 @@ def add_bucket(df: DataFrame, keys: Sequence[str], spec: Spread, name: str = "__
     stats = stats.select(
         *keys, "__scan_lo",
         (F.floor((F.col("__scan_hi") - F.col("__scan_lo")) / pieces) + 1).cast("long").alias("__scan_width"),
-    ).persist()
-    small = stats.count() <= BROADCAST_KEY_ROWS
-    side = F.broadcast(stats) if small else stats
+    )
+    if not keys:
+        side = F.broadcast(stats)  # a single row
+    elif spec.max_keys is not None and spec.max_keys <= BROADCAST_KEY_ROWS:
+        side = F.broadcast(stats)  # bounded by the stated key count
+    else:
+        stats = stats.persist()
+        side = F.broadcast(stats) if stats.count() <= BROADCAST_KEY_ROWS else stats
     joined = staged.crossJoin(side) if not keys else _join_on(staged, side, keys)
     bucket = F.floor((F.col("__scan_val") - F.col("__scan_lo")) / F.col("__scan_width")).cast("long")
     return joined.withColumn(name, bucket).drop("__scan_val", "__scan_lo", "__scan_width")
