@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = build_session(master=args.master, checkpoint_dir=args.checkpoint_dir)
     df = jobs[args.job](spark, args.data)
-    df.write.mode("overwrite").format(args.format).save(args.out)
+    df.write.mode("errorifexists").format(args.format).save(args.out)
 
 
 if __name__ == "__main__":

@@ -61,8 +61,8 @@ def ingest_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_ingest(decoded: DataFrame, columns: list[str], table_path: str, rejects_path: str) -> None:
     """Write the typed table and the rejects table (partition, offset, value, reason)."""
-    topic.valid(decoded, columns).write.mode("overwrite").parquet(table_path)
-    topic.rejects(decoded).write.mode("overwrite").parquet(rejects_path)
+    topic.valid(decoded, columns).write.mode("errorifexists").parquet(table_path)
+    topic.rejects(decoded).write.mode("errorifexists").parquet(rejects_path)
 
 
 def filter_english_tweets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def ride_cleansing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_cleansed_rides(rides: DataFrame, path: str) -> None:
     """Write the cleansed ride table as Parquet."""
-    cleanse_rides(rides).select(*RIDE_COLUMNS).write.mode("overwrite").parquet(path)
+    cleanse_rides(rides).select(*RIDE_COLUMNS).write.mode("errorifexists").parquet(path)
 
 
 def assign_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,8 +101,8 @@ def split_late_rows(spark: SparkSession, data_dir: str, delay_seconds: float = 0
 
 def write_late_split(tagged: DataFrame, on_time_path: str, late_path: str) -> None:
     """Write the tagged rows, and the late ones again to a side table."""
-    tagged.write.mode("overwrite").parquet(on_time_path)
-    tagged.filter("is_late").write.mode("overwrite").parquet(late_path)
+    tagged.write.mode("errorifexists").parquet(on_time_path)
+    tagged.filter("is_late").write.mode("errorifexists").parquet(late_path)
 
 
 def late_report(readings: DataFrame) -> DataFrame:

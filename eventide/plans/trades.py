@@ -114,7 +114,7 @@ def route_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_routes(labelled: DataFrame, path: str) -> None:
     """Write each label to its own folder (``label=even``, ``label=odd``)."""
-    labelled.write.mode("overwrite").partitionBy("label").parquet(path)
+    labelled.write.mode("errorifexists").partitionBy("label").parquet(path)
 
 
 def asof_revisions(trades: DataFrame, versions: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def write_bulk_documents(docs: DataFrame, path: str, id_col: str, batch_rows: in
     source = F.to_json(F.struct(*fields))
     (
         docs.select(F.concat_ws("\n", action, source).alias("value"))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("maxRecordsPerFile", batch_rows)
         .text(path)
     )
@@ -40,4 +40,4 @@ def publish_lines(lines: DataFrame, target: str, key: str, order: list[str],
         (ordered.select(F.col(key).cast("string").alias("key"), "value")
          .write.format("kafka").options(**kafka_options).save())
     else:
-        ordered.select("value").write.mode("overwrite").text(target)
+        ordered.select("value").write.mode("errorifexists").text(target)

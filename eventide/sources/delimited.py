@@ -63,7 +63,7 @@ def render_delimited(df: DataFrame, sep: str) -> DataFrame:
 
 def write_delimited(df: DataFrame, path: str, sep: str, line_sep: str = "\n") -> None:
     """Write rows as delimited text lines."""
-    render_delimited(df, sep).write.mode("overwrite").option("lineSep", line_sep).text(path)
+    render_delimited(df, sep).write.mode("errorifexists").option("lineSep", line_sep).text(path)
 
 
 def render_records(df: DataFrame, columns: Sequence[str], field_sep: str, record_sep: str) -> DataFrame:
@@ -83,9 +83,9 @@ def write_records(rendered: DataFrame, path: str, record_sep: str, rejects_path:
     """Write accepted records back to back as text files; refused rows go to a rejects table."""
     ok = rendered.filter(~F.col("refused"))
     body = F.expr(f"substring(record, 1, length(record) - {len(record_sep)})")
-    ok.select(body.alias("value")).write.mode("overwrite").option("lineSep", record_sep).text(path)
+    ok.select(body.alias("value")).write.mode("errorifexists").option("lineSep", record_sep).text(path)
     if rejects_path:
-        rendered.filter("refused").drop("record", "refused").write.mode("overwrite").parquet(rejects_path)
+        rendered.filter("refused").drop("record", "refused").write.mode("errorifexists").parquet(rejects_path)
 
 
 def read_records(

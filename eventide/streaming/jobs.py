@@ -144,6 +144,23 @@ def run_until_done(df: DataFrame, sink_path: str, checkpoint_path: str, fmt: str
         raise query.exception()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write one micro-batch's output unless a committed copy (with its ``_SUCCESS`` marker) is already there.
+
+    Nothing is deleted: an attempt that died before committing left only
+    Spark's ``_temporary`` folder, which readers skip, and the retry appends
+    the batch's files beside it.
+    """
+    if _exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(path)
+
+
 def ingest_topic_stream(
     messages: DataFrame,
     topic_name: str,
@@ -157,8 +174,8 @@ def ingest_topic_stream(
     """Decode one topic continuously into a typed table and a rejects table.
 
     Each micro-batch is written under ``batch=<id>`` in both tables with
-    overwrite mode, so a batch replayed after a failure replaces its own
-    earlier output: together with the checkpointed offsets every message
+    :func:`write_once`, so a batch replayed after a failure does not repeat
+    committed output: together with the checkpointed offsets every message
     lands exactly once. Redeliveries inside the watermark are dropped.
     """
     decoded = decoder(
@@ -169,8 +186,8 @@ def ingest_topic_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        topic.valid(batch, columns).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
-        topic.rejects(batch).write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
+        write_once(topic.valid(batch, columns), f"{table_path}/batch={batch_id}")
+        write_once(topic.rejects(batch), f"{rejects_path}/batch={batch_id}")
         batch.unpersist()
 
     writer = decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
@@ -202,8 +219,8 @@ def upsert_latest_events(updates: DataFrame, table_path: str, checkpoint_path: s
 
     Each batch writes a new snapshot ``snapshot=<id>`` (previous snapshot minus
     the updated keys, plus the updates); readers take the newest complete
-    snapshot with :func:`read_latest_snapshot`. A replayed batch rewrites the
-    same snapshot.
+    snapshot with :func:`read_latest_snapshot`. A replayed batch keeps an
+    already committed snapshot.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -211,7 +228,7 @@ def upsert_latest_events(updates: DataFrame, table_path: str, checkpoint_path: s
         previous = read_latest_snapshot(spark, table_path, before=batch_id)
         fresh = batch.dropDuplicates(["taxi_id"])
         merged = fresh if previous is None else previous.join(fresh.select("taxi_id"), "taxi_id", "left_anti").unionByName(fresh)
-        merged.write.mode("overwrite").parquet(f"{table_path}/snapshot={batch_id}")
+        write_once(merged, f"{table_path}/snapshot={batch_id}")
 
     writer = updates.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
