@@ -78,7 +78,11 @@ def test_standing_query_against_brute_force(spark):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-def test_nearest_expiring_against_brute_force(spark):
+import pytest
+
+
+@pytest.mark.parametrize("ttl_hours", [1, 8])
+def test_nearest_expiring_against_brute_force(spark, ttl_hours):
     rows = _feed(seed=4, n=200)
     df = spark.createDataFrame(rows, SCHEMA)
     rnd = random.Random(9)
@@ -87,7 +91,7 @@ def test_nearest_expiring_against_brute_force(spark):
         lon = 0.0 if i == 5 else rnd.uniform(-74.0, -73.8)
         queries.append((1000 + i, ts(rnd.randint(0, 30_000)), lon, rnd.uniform(40.6, 40.9)))
     qdf = spark.createDataFrame(queries, "query_id long, ts timestamp, q_lon float, q_lat float")
-    got = sorted((r.query_id, r.ride_id) for r in dispatch.expiring_nearest(df, qdf, best_ttl_hours=1).collect())
+    got = sorted((r.query_id, r.ride_id) for r in dispatch.expiring_nearest(df, qdf, best_ttl_hours=ttl_hours).collect())
     ends = {}
     for r in rows:
         if not r[1]:
@@ -108,7 +112,7 @@ def test_nearest_expiring_against_brute_force(spark):
                 cands.append((r[3], rid, km))
         best = best_at = None
         for t, rid, km in sorted(cands):
-            if best is None or (t - best_at).total_seconds() > 3600 or km < best:
+            if best is None or (t - best_at).total_seconds() > ttl_hours * 3600 or km < best:
                 best, best_at = km, t
                 want.append((qid, rid))
     assert got == sorted(want)
