@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import geo
-from eventide.operators.dedupe import distinct_on, first_per_key
+from eventide.operators.dedupe import distinct_on
 from eventide.operators.ordering import global_sequence
 from eventide.operators.scan import TARGET_ROWS, prefix_scan, spread
 from eventide.operators.windows import trailing_count
