@@ -250,3 +250,39 @@ def read_latest_snapshot(spark: SparkSession, table_path: str, before: int | Non
     if not ids:
         return None
     return spark.read.parquet(f"{table_path}/snapshot={max(ids)}")
+
+
+def reconcile_stream(rides: DataFrame, fares: DataFrame, delay: str = "3 hours", tolerance: str = "0 seconds") -> DataFrame:
+    """Ride starts matched with fares as a full outer stream-stream join.
+
+    A pair is emitted when both sides have arrived; a START without a fare
+    (``ride_only``) or a fare without a START (``fare_only``) is emitted once
+    the watermark passes its time plus ``tolerance``, the wait for the other
+    side. Both sides carry the ride's start time, so ``tolerance`` may be 0;
+    ``delay`` must cover the feeds' lateness. Repeated deliveries are dropped
+    within the watermark.
+    """
+    starts = (
+        rides.filter("is_start")
+        .select(F.col("ride_id").alias("r_id"), F.col("start_time").alias("r_start"))
+        .withWatermark("r_start", delay)
+        .dropDuplicatesWithinWatermark(["r_id"])
+    )
+    paid = (
+        fares.select(F.col("ride_id").alias("f_id"), F.col("start_time").alias("f_start"), "total_fare")
+        .withWatermark("f_start", delay)
+        .dropDuplicatesWithinWatermark(["f_id"])
+    )
+    cond = F.expr(
+        f"r_id = f_id AND f_start >= r_start - INTERVAL {tolerance} AND f_start <= r_start + INTERVAL {tolerance}"
+    )
+    joined = starts.join(paid, cond, "fullOuter")
+    status = (
+        F.when(F.col("r_id").isNotNull() & F.col("f_id").isNotNull(), "matched")
+        .when(F.col("r_id").isNotNull(), "ride_only")
+        .otherwise("fare_only")
+    )
+    return joined.select(
+        F.coalesce("r_id", "f_id").alias("ride_id"), status.alias("status"),
+        F.coalesce("r_start", "f_start").alias("start_time"), "total_fare",
+    )

@@ -161,3 +161,42 @@ def test_latest_event_upserts_match_batch(spark, tmp_path):
     got = sorted(jobs.read_latest_snapshot(spark, table).collect())
     want = sorted(rides.latest_events(data).collect())
     assert got == want
+
+
+FARE_SCHEMA = (
+    "ride_id long, taxi_id long, driver_id long, start_time timestamp, payment_type string, tip decimal(12,2), "
+    "tolls decimal(12,2), total_fare decimal(12,2), arrived_at timestamp"
+)
+
+
+def test_reconcile_stream_equals_batch(spark, tmp_path):
+    from decimal import Decimal
+
+    from eventide.plans import ride_fares
+
+    rides_df = _rides(spark)
+    fare_rows = []
+    for rid in range(1, 41):
+        if rid % 9 == 0:
+            continue  # rides without a fare
+        fare_rows.append((rid, rid % 5, rid % 5, ts(rid * 600), "CRD", Decimal("1.00"), Decimal("0.00"),
+                          Decimal(f"{rid}.50"), ts(rid * 600 + 90)))
+    fare_rows.append((999, 1, 1, ts(5000), "CSH", None, Decimal("0.00"), Decimal("3.00"), ts(5100)))  # no ride
+    fare_rows.append(fare_rows[0][:-1] + (ts(99999),))  # a late redelivery
+    fares_df = spark.createDataFrame(fare_rows, FARE_SCHEMA)
+    base = str(tmp_path)
+    _land(rides_df, base + "/rides", 3, range(3))
+    _land(fares_df, base + "/fares", 3, range(3))
+    far = dt.datetime(2100, 1, 1)
+    _flush(spark).coalesce(1).write.parquet(base + "/rides/part-999")
+    spark.createDataFrame([(-3, 0, 0, far, "CRD", None, Decimal("0"), Decimal("0"), far)], FARE_SCHEMA).coalesce(1) \
+        .write.parquet(base + "/fares/part-999")
+    fare_schema = spark.createDataFrame([], FARE_SCHEMA).schema
+    stream = jobs.reconcile_stream(
+        jobs.parquet_stream(spark, base + "/rides/*", jobs.RIDE_SCHEMA),
+        jobs.parquet_stream(spark, base + "/fares/*", fare_schema),
+    )
+    jobs.run_until_done(stream, base + "/sink", base + "/ckpt")
+    got = sorted(r for r in spark.read.parquet(base + "/sink").collect() if r.ride_id >= 0)
+    want = sorted(ride_fares.reconcile(rides_df, fares_df).collect())
+    assert got == want
