@@ -286,3 +286,25 @@ def reconcile_stream(rides: DataFrame, fares: DataFrame, delay: str = "3 hours",
         F.coalesce("r_id", "f_id").alias("ride_id"), status.alias("status"),
         F.coalesce("r_start", "f_start").alias("start_time"), "total_fare",
     )
+
+
+def hourly_tips_stream(fares: DataFrame, delay: str = "3 hours") -> DataFrame:
+    """Tip sums per driver and hour of ride start, emitted once each hour has closed.
+
+    Redelivered fares (same ride id) are dropped within the watermark; the
+    first delivery counts. The ``window`` column is kept for chaining.
+    """
+    one = fares.withWatermark("start_time", delay).dropDuplicatesWithinWatermark(["ride_id"])
+    return one.groupBy(F.window("start_time", "1 hour").alias("window"), "driver_id").agg(
+        F.sum(F.coalesce(F.col("tip"), F.lit(0))).cast("decimal(12,2)").alias("tips")
+    )
+
+
+def hourly_top_driver_stream(fares: DataFrame, delay: str = "3 hours") -> DataFrame:
+    """The top-tipped driver per hour, chained on the hourly sums (smallest driver id on a tie)."""
+    tips = hourly_tips_stream(fares, delay)
+    best = tips.groupBy(F.window(F.col("window"), "1 hour").alias("hour")).agg(
+        F.max(F.struct(F.col("tips"), (-F.col("driver_id")).alias("neg"), F.col("driver_id"))).alias("b")
+    )
+    return best.select(F.col("hour.end").alias("window_end"), F.col("b.driver_id").alias("driver_id"),
+                       F.col("b.tips").alias("tips"))

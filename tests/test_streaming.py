@@ -200,3 +200,31 @@ def test_reconcile_stream_equals_batch(spark, tmp_path):
     got = sorted(r for r in spark.read.parquet(base + "/sink").collect() if r.ride_id >= 0)
     want = sorted(ride_fares.reconcile(rides_df, fares_df).collect())
     assert got == want
+
+
+def test_hourly_tips_and_top_driver_stream_equal_batch(spark, tmp_path):
+    from decimal import Decimal
+
+    from eventide.plans import fares as fare_jobs
+
+    rows = []
+    for rid in range(1, 120):
+        start = rid * 97
+        tip = None if rid % 11 == 0 else Decimal(f"{rid % 7}.{rid % 10}0")
+        rows.append((rid, rid % 4, rid % 4, ts(start), "CRD", tip, Decimal("0.00"), Decimal("9.00"), ts(start + 30)))
+    rows.append(rows[5][:-1] + (ts(5 * 97 + 400),))  # a redelivered fare, landing later
+    fares_df = spark.createDataFrame(rows, FARE_SCHEMA)
+    base = str(tmp_path)
+    _land(fares_df, base + "/fares", 4, range(4))
+    far = dt.datetime(2100, 1, 1)
+    spark.createDataFrame([(-1, 0, 0, far, "CRD", None, Decimal("0"), Decimal("0"), far)], FARE_SCHEMA).coalesce(1) \
+        .write.parquet(base + "/fares/part-999")
+    schema = spark.createDataFrame([], FARE_SCHEMA).schema
+    tips = jobs.hourly_tips_stream(jobs.parquet_stream(spark, base + "/fares/*", schema)).select(
+        F.col("window.end").alias("window_end"), "driver_id", "tips")
+    jobs.run_until_done(tips, base + "/tips", base + "/ckpt1")
+    top = jobs.hourly_top_driver_stream(jobs.parquet_stream(spark, base + "/fares/*", schema))
+    jobs.run_until_done(top, base + "/top", base + "/ckpt2")
+    assert sorted(spark.read.parquet(base + "/tips").collect()) == sorted(fare_jobs.hourly_tips_of(fares_df).collect())
+    assert sorted(spark.read.parquet(base + "/top").collect()) == sorted(
+        fare_jobs.top_driver_per_window(fare_jobs.hourly_tips_of(fares_df)).collect())
