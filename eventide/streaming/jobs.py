@@ -308,3 +308,52 @@ def hourly_top_driver_stream(fares: DataFrame, delay: str = "3 hours") -> DataFr
     )
     return best.select(F.col("hour.end").alias("window_end"), F.col("b.driver_id").alias("driver_id"),
                        F.col("b.tips").alias("tips"))
+
+
+def sensor_min_max_stream(readings: DataFrame, delay: str = "2 minutes") -> DataFrame:
+    """Lowest and highest temperature per sensor in five-second windows, emitted when each window closes."""
+    return (
+        readings.withWatermark("ts", delay)
+        .groupBy("sensor_id", F.window("ts", "5 seconds").alias("w"))
+        .agg(F.min("temperature").alias("min_temp"), F.max("temperature").alias("max_temp"))
+        .select("sensor_id", F.col("w.end").alias("window_end"), "min_temp", "max_temp")
+    )
+
+
+def global_window_sum_stream(readings: DataFrame, delay: str = "2 minutes") -> DataFrame:
+    """Unkeyed temperature sums in five-second windows with both bounds, emitted when each window closes."""
+    return (
+        readings.withWatermark("ts", delay)
+        .groupBy(F.window("ts", "5 seconds").alias("w"))
+        .agg(F.sum("temperature").alias("total"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total")
+    )
+
+
+def invoices_per_store_stream(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Invoices per store in five-minute event-time windows, decoded from the invoice topic."""
+    inv = (
+        topic.decode_invoices(messages.filter(F.col("topic") == "invoices"))
+        .filter(F.col("problem").isNull())
+        .withWatermark("created_time", delay)
+        .dropDuplicatesWithinWatermark(["partition", "offset"])
+    )
+    return (
+        inv.groupBy("store_id", F.window("created_time", "5 minutes").alias("w"))
+        .agg(F.count(F.lit(1)).alias("cnt"))
+        .select("store_id", F.col("w.start").alias("window_start"), "cnt")
+    )
+
+
+def tweets_per_language_stream(messages: DataFrame, delay: str = "10 seconds") -> DataFrame:
+    """Tweets per language per one-second window of ingestion (landing) time."""
+    tweets = topic.decode_tweets(
+        messages.filter(F.col("topic") == "tweets")
+        .withWatermark("landed_at", delay)
+        .dropDuplicatesWithinWatermark(["partition", "offset"])
+    ).filter(F.col("problem").isNull())
+    return (
+        tweets.groupBy("lang", F.window("landed_at", "1 second").alias("w"))
+        .agg(F.count(F.lit(1)).alias("cnt"))
+        .select("lang", "cnt", F.col("w.end").alias("window_end"))
+    )

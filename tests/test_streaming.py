@@ -228,3 +228,60 @@ def test_hourly_tips_and_top_driver_stream_equal_batch(spark, tmp_path):
     assert sorted(spark.read.parquet(base + "/tips").collect()) == sorted(fare_jobs.hourly_tips_of(fares_df).collect())
     assert sorted(spark.read.parquet(base + "/top").collect()) == sorted(
         fare_jobs.top_driver_per_window(fare_jobs.hourly_tips_of(fares_df)).collect())
+
+
+def test_sensor_windows_stream_equal_batch(spark, tmp_path):
+    rows = []
+    for i in range(400):
+        t = i * 0.37
+        temp = None if i % 29 == 0 else 40.0 + (i % 13) / 10
+        # Some readings land up to a minute late, inside the tolerated disorder.
+        rows.append((f"s{i % 3}", ts(t), temp, ts(t + (60 if i % 17 == 0 else 0.5))))
+    schema = "sensor_id string, ts timestamp, temperature double, arrived_at timestamp"
+    df = spark.createDataFrame(rows, schema)
+    base = str(tmp_path)
+    _land(df, base + "/r", 5, range(5))
+    far = dt.datetime(2100, 1, 1)
+    spark.createDataFrame([("flush", far, None, far)], schema).coalesce(1).write.parquet(base + "/r/part-999")
+    src_schema = spark.createDataFrame([], schema).schema
+    mm = jobs.sensor_min_max_stream(jobs.parquet_stream(spark, base + "/r/*", src_schema))
+    jobs.run_until_done(mm, base + "/mm", base + "/c1")
+    gs = jobs.global_window_sum_stream(jobs.parquet_stream(spark, base + "/r/*", src_schema))
+    jobs.run_until_done(gs, base + "/gs", base + "/c2")
+    batch_mm = (df.groupBy("sensor_id", F.window("ts", "5 seconds").alias("w"))
+                .agg(F.min("temperature").alias("min_temp"), F.max("temperature").alias("max_temp"))
+                .select("sensor_id", F.col("w.end").alias("window_end"), "min_temp", "max_temp"))
+    assert sorted(spark.read.parquet(base + "/mm").collect()) == sorted(batch_mm.collect())
+    batch_gs = (df.groupBy(F.window("ts", "5 seconds").alias("w")).agg(F.sum("temperature").alias("total"))
+                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total"))
+    got_gs = sorted((r.window_start, r.window_end, round(r.total, 6) if r.total is not None else None)
+                    for r in spark.read.parquet(base + "/gs").collect())
+    want_gs = sorted((r.window_start, r.window_end, round(r.total, 6) if r.total is not None else None)
+                     for r in batch_gs.collect())
+    assert got_gs == want_gs
+
+
+def test_topic_report_streams(spark, data_root, tmp_path):
+    from eventide.plans import feeds
+    from eventide.sources.tables import read_table
+
+    data = os.path.join(data_root, "sf0.001")
+    landing = read_table(spark, data, "topic_messages").withColumnRenamed("landed_at", "arrived_at")
+    base = str(tmp_path)
+    _land(landing, base + "/m", 4, range(4))
+    far = dt.datetime(2100, 1, 1)
+    spark.createDataFrame(
+        [("tweets", 0, -1, None, "{}", far), ("invoices", 0, -1, None,
+         '{"InvoiceNumber": 1, "CreatedTime": "4102444800000", "StoreID": "x", "TotalAmount": 1}', far)],
+        jobs.TOPIC_SCHEMA,
+    ).withColumnRenamed("landed_at", "arrived_at").coalesce(1).write.parquet(base + "/m/part-999")
+    src = jobs.parquet_stream(spark, base + "/m/*", landing.schema).withColumnRenamed("arrived_at", "landed_at")
+    jobs.run_until_done(jobs.tweets_per_language_stream(src), base + "/tw", base + "/c1")
+    got = sorted(spark.read.parquet(base + "/tw").collect())
+    assert got == sorted(feeds.tweets_per_language(spark, data).collect())
+    src = jobs.parquet_stream(spark, base + "/m/*", landing.schema).withColumnRenamed("arrived_at", "landed_at")
+    jobs.run_until_done(jobs.invoices_per_store_stream(src), base + "/inv", base + "/c2")
+    streamed = {(r.store_id, r.window_start): r.cnt for r in spark.read.parquet(base + "/inv").collect()}
+    batch = {(r.store_id, r.window_start): r.cnt for r in feeds.invoices_per_store(spark, data).collect()}
+    # Invoices landing more than an hour behind the watermark are dropped by the stream, never added.
+    assert streamed and all(k in batch and v <= batch[k] for k, v in streamed.items())
