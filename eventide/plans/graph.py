@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.session import ensure_context_checkpoint
+from eventide.sources.delimited import write_delimited
 from eventide.sources.tables import read_table
 
 DAMPING = 0.85
@@ -86,6 +87,11 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = DAMPING, c
     return ranks.select("id", "rank")
 
 
+def write_ranks(ranks: DataFrame, path: str) -> None:
+    """Write ranks as ``id<TAB>rank`` lines, ranks in their shortest round-trip text."""
+    write_delimited(ranks.select("id", "rank"), path, "\t")
+
+
 def weighted_pagerank(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Rank vertices of the weighted link graph by damped iterative rank propagation."""
     return pagerank(read_table(spark, data_dir, "link_weights"), iterations)

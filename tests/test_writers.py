@@ -68,3 +68,15 @@ def test_ingest_tables_and_delimited_edges(spark, data_root, tmp_path):
     delimited.write_delimited(cabs, str(tmp_path / "cabs"), ",")
     assert sorted(delimited.read_delimited(spark, str(tmp_path / "cabs"), exports.CAB_SCHEMA, ",").collect()) == sorted(
         cabs.collect())
+
+
+def test_ranks_as_tab_separated_lines(spark, data_root, tmp_path):
+    from pyspark.sql import types as T
+
+    from eventide.plans import graph
+
+    ranks = graph.weighted_pagerank(spark, os.path.join(data_root, "sf0.001"), iterations=3)
+    graph.write_ranks(ranks, str(tmp_path / "ranks"))
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("rank", T.DoubleType())])
+    back = delimited.read_delimited(spark, str(tmp_path / "ranks"), schema, "\t")
+    assert sorted(back.collect()) == sorted(ranks.collect())
