@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import bpe, languages, packing, quality, shards
+from eventide.llm import bpe, languages, lines, minhash, packing, quality, shards
 from eventide.llm.tokens import vocabulary
 from eventide.session import scratch_path
 from eventide.sources.tables import read_table
@@ -54,3 +54,13 @@ def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), words), words).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share at least 85% of their three-word shingles."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), size=3, percent=85)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one."""
+    return lines.without_repeated_lines(read_table(spark, data_dir, "documents")).select("doc_id", "removed_lines", "text")
