@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import bpe, languages, lines, minhash, packing, quality, shards
+from eventide.llm import bpe, caps, languages, lines, minhash, packing, pages, quality, shards
 from eventide.llm.tokens import vocabulary
 from eventide.session import scratch_path
 from eventide.sources.tables import read_table
@@ -64,3 +64,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one."""
     return lines.without_repeated_lines(read_table(spark, data_dir, "documents")).select("doc_id", "removed_lines", "text")
+
+
+def close_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of embeddings of equal label with a cosine of at least 0.93."""
+    return caps.close_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
