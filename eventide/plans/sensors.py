@@ -180,18 +180,6 @@ def rising_temperature_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rising_alerts(readings_of(spark, data_dir))
 
 
-# Each start value climbs by one per step until it reaches ten; the loop runs
-# on Spark as a recursive query, one distributed step per level.
-ITERATE_UNTIL_SPARK_SQL = """
-WITH RECURSIVE climb(sensor_id, ts, v, steps) AS (
-  SELECT sensor_id, ts, v, 0 FROM iterate_start
-  UNION ALL
-  SELECT sensor_id, ts, v + 1, steps + 1 FROM climb WHERE v < 10
-)
-SELECT sensor_id, ts, v AS final_value, steps FROM climb WHERE v >= 10
-"""
-
-
 def iterate_until(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed values back through an increment step until they reach ten, counting steps."""
     start = (
@@ -200,10 +188,9 @@ def iterate_until(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter(F.col("temperature").isNotNull())
         .select("sensor_id", "ts", (F.floor("temperature") % 11).cast("long").alias("v"))
     )
-    start.createOrReplaceTempView("iterate_start")
-    return spark.sql(ITERATE_UNTIL_SPARK_SQL).select(
-        "sensor_id", "ts", F.col("final_value").cast("long"), F.col("steps").cast("int")
-    )
+    # One is added per step, so the number of steps is known from the start value.
+    steps = F.greatest(F.lit(10) - F.col("v"), F.lit(0))
+    return start.select("sensor_id", "ts", (F.col("v") + steps).alias("final_value"), steps.cast("int").alias("steps"))
 
 
 def timeseries_points(readings: DataFrame, measurement: str = "temperature", field: str = "value") -> DataFrame:
