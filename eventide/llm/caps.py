@@ -7,6 +7,8 @@ halves, without trying every direction. Vectors that share a filter are compared
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,15 +18,21 @@ from eventide.llm.components import components
 from eventide.llm.tables import written
 
 WORDS = 128
-# In standard deviations of a random unit vector's score; at cosine 0.93 two vectors share over ten filters on average.
-THRESHOLD = 2.9
+# Share of all filters that a random vector belongs to; at cosine 0.93 two vectors share over ten on average.
+SHARE = 0.003
 
 
-def _code(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+@lru_cache
+def _code(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Rotation, code words of both halves, and the threshold that gives the share."""
     rng = np.random.default_rng(size)
     rotation = np.linalg.qr(rng.normal(size=(size, size)))[0]
     halves = [rng.normal(size=(WORDS, n)) for n in (size // 2, size - size // 2)]
-    return rotation, *[h / np.linalg.norm(h, axis=1, keepdims=True) for h in halves]
+    left, right = [h / np.linalg.norm(h, axis=1, keepdims=True) for h in halves]
+    x = rng.normal(size=(500, size))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    scores = (x[:, :size // 2] @ left.T)[:, :, None] + (x[:, size // 2:] @ right.T)[:, None]
+    return rotation, left, right, float(np.quantile(scores, 1 - SHARE))
 
 
 def filters(vectors: np.ndarray) -> list[np.ndarray]:
@@ -32,10 +40,10 @@ def filters(vectors: np.ndarray) -> list[np.ndarray]:
     size = vectors.shape[1]
     if size < 2:
         return [np.zeros(1, np.int64)] * len(vectors)
-    rotation, left, right = _code(size)
+    rotation, left, right, least = _code(size)
     x = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ rotation
     a, b = x[:, :size // 2] @ left.T, x[:, size // 2:] @ right.T
-    least, found = THRESHOLD * np.sqrt(2 / size), []
+    found = []
     for p, q in zip(a, b):
         near = np.flatnonzero(p + q.max() >= least)
         i, j = np.nonzero(p[near, None] + q >= least)
