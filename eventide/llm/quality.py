@@ -84,11 +84,13 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
     Texts of under ten words, null ones included, and texts with over a fifth of their words in
     repeated passages fail the base rule. The others pass the cascade. Only ``key`` and ``text`` are read.
     """
-    rows = measured(docs.select(F.col(key).alias("key"), F.col(text).alias("text")))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    counted = measured(docs.select(F.col(key).alias("key"), F.col(text).alias("text")))
+    # A generator keeps filters on the verdict above it; pushed below, they would repeat every nested measure many times.
+    rows = counted.select("key", "text", F.inline(F.array(F.struct(*measures))))
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     verdict = F.when(base, F.lit("base"))
     for rule in ordered_rules(rows, rules()):
         verdict = verdict.when(rule.fails, F.lit(rule.name))
     return rows.withColumns({"base_failed": base, "failed_rule": verdict}).select(
-        F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", "failed_rule", F.col("failed_rule").isNull().alias("kept"))
+        F.col("key").alias(key), *measures, "base_failed", "failed_rule", F.col("failed_rule").isNull().alias("kept"))
