@@ -32,7 +32,7 @@ def rules() -> list[Rule]:
         Rule("symbols", F.col("n_symbols") > 0.1 * words),
         Rule("exclamations", F.regexp_count(text, F.lit("!")) > 0.3 * words),
         Rule("capitals", F.regexp_count(text, F.lit(r"\p{Lu}")) > 0.4 * F.col("word_chars")),
-        Rule("repeated lines", F.col("n_dup_lines") > 0.3 * F.size(F.split(text, "\n"))),
+        Rule("repeated lines", (F.col("n_dup_lines") > 2) & (F.col("n_dup_lines") > 0.3 * F.size(F.split(text, "\n")))),
     ]
 
 
@@ -66,8 +66,8 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def ordered_rules(docs: DataFrame, found: list[Rule]) -> list[Rule]:
-    """Rules by rejections per second on a sample of measured rows."""
-    sample = docs.limit(SAMPLE_ROWS).cache()
+    """Rules by rejections per second on a sample of ``docs``."""
+    sample = measured(docs.limit(SAMPLE_ROWS)).cache()
     total = max(1, sample.count())
     worth = {}
     for rule in found:
@@ -85,12 +85,12 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
     repeated passages fail the base rule. The others pass the cascade. Only ``key`` and ``text`` are read.
     """
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    counted = measured(docs.select(F.col(key).alias("key"), F.col(text).alias("text")))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     # A generator keeps filters on the verdict above it; pushed below, they would repeat every nested measure many times.
-    rows = counted.select("key", "text", F.inline(F.array(F.struct(*measures))))
+    rows = measured(texts).select("key", "text", F.inline(F.array(F.struct(*measures))))
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     verdict = F.when(base, F.lit("base"))
-    for rule in ordered_rules(rows, rules()):
+    for rule in ordered_rules(texts, rules()):
         verdict = verdict.when(rule.fails, F.lit(rule.name))
     return rows.withColumns({"base_failed": base, "failed_rule": verdict}).select(
         F.col("key").alias(key), *measures, "base_failed", "failed_rule", F.col("failed_rule").isNull().alias("kept"))
