@@ -1,8 +1,8 @@
 """Code length of texts by prediction by partial matching over bytes.
 
-The longest context is the whole token: a token seen in training is predicted by its count.
-Whatever mass the rate of new tokens leaves for the escape is spread over all tokens by a trie of byte contexts,
-from two bytes down to none: each context escapes to the next shorter one, which leaves out
+The longest context is the whole line: one seen in training is predicted by its count, else it
+escapes to its tokens. A token seen in training is predicted by its count too. Whatever mass the rate of new tokens leaves for the escape is spread over all tokens by a trie of byte contexts,
+from four bytes down to none: each context escapes to the next shorter one, which leaves out
 the bytes that the longer one has already offered.
 """
 
@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from hashlib import blake2b
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import slices, written
 
 # Bytes of context below the whole token. The trie has at most 257 ** (ORDER + 1) leaves.
-ORDER = 2
+ORDER = 4
 END = 256
 
 
@@ -86,20 +88,41 @@ def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "t
     def counted(batches):
         for batch in batches:
             for part in slices(iter([batch]), "text", 1 << 20):
-                found = [Counter((t or "").encode().lower().split()) for t in part.column("text").to_pylist()]
-                row = pa.array([i for i, c in enumerate(found) for _ in range(len(c) + 1)], pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c).take(row) for c in ("row", "key", "training")),
-                     pa.array([w for c in found for w in (*c, b"")], pa.binary()).cast(pa.string()),
-                     pa.array([n for c in found for n in (*c.values(), 1)], pa.int64())],
-                    ["row", "key", "training", "word", "n"])
+                found = []
+                for i, text in enumerate(part.column("text").to_pylist()):
+                    found.append((i, True, None, 1, b"", 1))
+                    lines = Counter(b" ".join(x.split()) for x in (text or "").encode().lower().split(b"\n"))
+                    lines.pop(b"", None)
+                    for line, m in lines.items():
+                        name = int.from_bytes(blake2b(line, digest_size=8).digest(), "little", signed=True)
+                        found.append((i, False, name, m, None, 0))
+                        found.extend((i, False, name, m, word, n) for word, n in Counter(line.split(b" ")).items())
+                    if len(found) > 1 << 18:
+                        yield table(part, found)
+                        found = []
+                if found:
+                    yield table(part, found)
+
+    def table(part, found):
+        row, end, line, m, word, n = zip(*found)
+        row = pa.array(row, pa.int64())
+        # The key stands with the end alone; all other rows of a text have a null there.
+        keys = pc.if_else(pa.array(end), part.column("key").take(row), pa.scalar(None, part.column("key").type))
+        return pa.RecordBatch.from_arrays(
+            [part.column("row").take(row), keys, part.column("training").take(row), pa.array(line, pa.int64()), pa.array(m, pa.int64()),
+             pa.array(word, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())],
+            ["row", "key", "training", "line", "m", "word", "n"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    tokens = written(rows.mapInArrow(counted, f"row long, key {kind}, training boolean, word string, n long"), "tokens")
-    words = written(tokens.groupBy("word").agg(F.sum(F.when(F.col("training"), F.col("n")).otherwise(0)).alias("c")), "words")
+    parts = written(rows.mapInArrow(counted, f"row long, key {kind}, training boolean, line long, m long, word string, n long"), "tokens")
+    tokens = parts.where("word is not null")
+    words = written(tokens.groupBy("word").agg(F.sum(F.when(F.col("training"), F.col("n") * F.col("m")).otherwise(0)).alias("c")), "words")
     total, distinct, once = words.where("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*"), F.count_if(F.col("c") == 1)).first()
+    lines = written(parts.where("word is null and training").groupBy("line").agg(F.sum("m").alias("seen")), "known-lines")
+    all_lines, new_lines = lines.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") == 1)).first()
     trie = _trie(words.where("c > 0").select("word"))
     escape = min(max(once, 1) / max(total, 1), 0.5) if total else 1.0
+    again = min(max(1 - new_lines / max(all_lines, 1), 0.001), 0.9) if all_lines else 0.0
 
     def priced(batches):
         for batch in batches:
@@ -109,7 +132,15 @@ def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "t
 
     prices = words.mapInArrow(priced, "word string, c long, cost double")
     n = F.col("n")
-    return tokens.join(prices, "word").groupBy("row", "key").agg(
-        F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("c") > 0, n).otherwise(0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        F.sum(n * F.log10((F.col("c") + 1) / F.lit(float(total + distinct + 1)))).alias("base_score"), F.sum(n * F.col("cost")).alias("score"),
-    ).drop("row").withColumnRenamed("key", key)
+    by_line = tokens.drop("training").join(prices, "word").groupBy("row", "line").agg(
+        F.max("key").alias("key"), F.max("m").alias("m"), F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("c") > 0, n).otherwise(0)).alias("n_known"),
+        F.sum(n * F.log10((F.col("c") + 1) / F.lit(float(total + distinct + 1)))).alias("base"), F.sum(n * F.col("cost")).alias("cost"))
+    # A line is either one of the known lines as a whole or made of its tokens; both ways add up.
+    whole = F.log10(F.lit(again) * F.col("seen") / F.lit(float(max(all_lines, 1))))
+    spelled = F.col("cost") + math.log10(1 - again)
+    most = F.greatest(whole, spelled)
+    cost = F.when(F.col("line").isNull(), F.col("cost")).when(F.col("seen").isNull(), spelled).otherwise(
+        most + F.log10(1 + F.pow(F.lit(10.0), F.least(whole, spelled) - most)))
+    return by_line.join(lines, "line", "left").groupBy("row").agg(
+        F.max("key").alias(key), *(F.sum(F.col("m") * F.col(x)).alias(x) for x in ("n_tokens", "n_known")), F.lit(total).cast("long").alias("train_tokens"),
+        F.sum(F.col("m") * F.col("base")).alias("base_score"), F.sum(F.col("m") * cost).alias("score")).drop("row")
