@@ -19,8 +19,8 @@ MAIL_COLUMNS = ["message_id", "ts", "sender", "subject", "body", "reply_to"]
 
 
 def split_mails(archive: DataFrame, prefix: str = "From dev-return") -> DataFrame:
-    """One row per mail text: pieces are cut before every line that starts with ``prefix``."""
-    pieces = F.split(F.col("content"), "\n(?=" + _regex_quote(prefix) + ")", -1)
+    """One row per mail text, its last newline included: pieces are cut before every line that starts with ``prefix``."""
+    pieces = F.split(F.col("content"), "(?<=\n)(?=" + _regex_quote(prefix) + ")", -1)
     mails = archive.select("archive", "chunk", F.posexplode(pieces).alias("pos", "mail"))
     return mails.filter(F.col("mail").startswith(prefix))
 

@@ -128,6 +128,14 @@ def test_address_strips_only_a_real_bracket(spark):
     assert [r.a for r in df.select(mail_address("sender").alias("a")).collect()] == ["a@x.org", "b@x.org", "c@x.org", "z@q"]
 
 
+def test_equal_mails_parse_alike_wherever_they_stand(spark):
+    # Made up for the test: a mail whose body ends with a blank line, twice.
+    mail = "From dev-return-1\nSubject: one\n\nbody\n\n"
+    df = spark.createDataFrame([("a.mbox", 0, mail + mail)], "archive string, chunk int, content string")
+    assert [r.mail for r in mbox.split_mails(df).collect()] == [mail, mail]
+    assert [r.body for r in mbox.parse_mails(mbox.split_mails(df)).collect()] == ["\nbody\n\n"] * 2
+
+
 def test_mbox_parsing(spark):
     # Made-up archive text for the test, with odd headers, soft breaks and an incomplete mail.
     content = (
