@@ -96,6 +96,8 @@ def _beside_hubs(members: DataFrame, sets: DataFrame, percent: int) -> tuple[Dat
     sizes = members.groupBy("hub").agg(F.count("*").alias("m"))
     common = own.select("hub", F.explode("x").alias("mark")).groupBy("hub", "mark").count().join(sizes, "hub").where(
         "2 * count > m").groupBy("hub").agg(F.collect_list("mark").alias("y"))
+    # As a table of its own, so that the join with a hub of very many members can be split.
+    common = written(common, "common-shingles")
     apart = own.join(common, "hub", "left").withColumn("y", F.coalesce("y", F.array().cast("array<long>"))).select(
         "hub", "id", "part", F.size("x").alias("n"),
         F.concat(F.array_sort(F.array_except("x", "y")), F.array_sort(F.array_except("y", "x"))).alias("marks"))
