@@ -2,7 +2,8 @@
 
 A line is the set of its words, rarest first. Two sets as similar as asked for share a word
 among the first few of each (the prefix), lie close in size, and meet early enough in both for
-the rest to suffice; pairs that pass are compared in full. Rarity is counted over all
+the rest to suffice. Each word also flips one bit of its line's bitmap; two bitmaps never differ in more
+bits than the lines do in words. Pairs that pass are compared in full. Rarity is counted over all
 lines in a table of fixed size; any common order keeps the join exact.
 """
 
@@ -18,7 +19,7 @@ from eventide.llm.text import buffer, mix, word_hashes
 
 # Slots of the word counts, 4 bytes each: what the driver holds and sends out, whatever the input.
 SLOTS = 1 << 20
-LINE_FIELDS = "id long, line long, n long, sum1 long, sum2 long, prefix array<long>, places array<int>"
+LINE_FIELDS = "id long, line long, n long, sum1 long, sum2 long, bits long, prefix array<long>, places array<int>"
 
 
 def _line_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,15 +69,16 @@ def _sketched(rows: DataFrame, counts: np.ndarray, percent: int, least: int) ->
             if not len(size):
                 continue
             sums = [np.add.reduceat(x, ends[:-1]).view(np.int64) for x in (words, mix(words))]
+            bits = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(58)), ends[:-1]).view(np.int64)
             place = np.arange(len(words)) - np.repeat(ends[:-1], size)
             inside = place <= np.repeat(size - -(-percent * size // 100), size)
             # A word counted once is in no other line.
             inside &= shared.value[(words & np.uint64(SLOTS - 1)).astype(np.int64)] > 1
             bounds = pa.array(np.concatenate(([0], np.cumsum(inside)))[ends].astype(np.int32))
             out = pa.RecordBatch.from_arrays(
-                [part.column("id").take(pa.array(row)), pa.array(number), pa.array(size), *map(pa.array, sums),
+                [part.column("id").take(pa.array(row)), pa.array(number), pa.array(size), *map(pa.array, sums), pa.array(bits),
                  pa.ListArray.from_arrays(bounds, words[inside].view(np.int64)), pa.ListArray.from_arrays(bounds, place[inside].astype(np.int32))],
-                ["id", "line", "n", "sum1", "sum2", "prefix", "places"])
+                ["id", "line", "n", "sum1", "sum2", "bits", "prefix", "places"])
             yield out.filter(pa.array(size >= least))
 
     return rows.mapInArrow(run, LINE_FIELDS)
@@ -85,7 +87,7 @@ def _sketched(rows: DataFrame, counts: np.ndarray, percent: int, least: int) ->
 def _full(rows: DataFrame, wanted: DataFrame, counts: np.ndarray) -> DataFrame:
     """Whole word sets of the wanted lines (``id``, ``line``)."""
     shared = rows.sparkSession.sparkContext.broadcast(counts)
-    chosen = rows.dropDuplicates(["id"]).join(wanted.groupBy("id").agg(F.collect_set("line").alias("lines")), "id")
+    chosen = rows.join(wanted.groupBy("id").agg(F.collect_set("line").alias("lines")), "id")
 
     def run(batches):
         for part in slices(batches, "text"):
@@ -96,7 +98,7 @@ def _full(rows: DataFrame, wanted: DataFrame, counts: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [part.column("id").take(pa.array(row[keep])), pa.array(number[keep]), pa.array(sets, pa.list_(pa.int64()))], ["id", "line", "words"])
 
-    return chosen.select("id", "text", "lines").mapInArrow(run, "id long, line long, words array<long>")
+    return chosen.select("id", "text", "lines").mapInArrow(run, "id long, line long, words array<long>").dropDuplicates(["id", "line"])
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, least: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -109,16 +111,19 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least: int = 3, key: str
     counts = _counted(rows)
     same, at = ["n", "sum1", "sum2"], F.struct("id", "line")
     lines = written(_sketched(rows, counts, percent, least), "lines")
-    firsts = written(lines.groupBy(*same).agg(F.min(F.struct("id", "line", "prefix", "places")).alias("first")).select(
+    firsts = written(lines.groupBy(*same).agg(F.min(F.struct("id", "line", "bits", "prefix", "places")).alias("first")).select(
         *same, "first.*"), "first-lines")
     words = written(firsts.select(at.alias("at"), "n", F.explode(F.arrays_zip("prefix", "places")).alias("w")).select(
         "at", "n", F.col("w.prefix").alias("word"), F.col("w.places").alias("place")), "prefixes")
-    other = words.toDF("at2", "n2", "word", "place2")
-    needed = F.ceil(percent * (F.col("n") + F.col("n2")) / (100 + percent))
-    pairs = written(words.join(other, "word").where(
-        (F.col("at") < F.col("at2")) & (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2"))
-        & (1 + F.least(F.col("n") - F.col("place") - 1, F.col("n2") - F.col("place2") - 1) >= needed)
-    ).select("at", "at2").distinct(), "line-pairs")
+    x, y = words.alias("x"), words.alias("y")
+    needed = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent))
+    met = x.join(y, F.col("x.word") == F.col("y.word")).where(
+        (F.col("x.at") < F.col("y.at")) & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+        & (F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) >= needed)
+    ).select(F.col("x.at").alias("at"), F.col("y.at").alias("at2"), (F.col("x.n") + F.col("y.n") - 2 * needed).alias("most")).distinct()
+    bits = firsts.select(at.alias("at"), "bits")
+    pairs = written(met.join(bits, "at").join(bits.toDF("at2", "bits2"), "at2").where(
+        F.bit_count(F.col("bits").bitwiseXOR(F.col("bits2"))) <= F.col("most")).select("at", "at2"), "line-pairs")
     sets = written(_full(rows, pairs.select(F.explode(F.array("at", "at2")).alias("at")).select("at.*").distinct(), counts).select(
         at.alias("at"), "words"), "line-sets")
     both = pairs.join(sets, "at").join(sets.toDF("at2", "words2"), "at2")
