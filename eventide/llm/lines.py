@@ -122,13 +122,20 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least: int = 3, key: str
         & (F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) >= needed)
     ).select(F.col("x.at").alias("at"), F.col("y.at").alias("at2"), (F.col("x.n") + F.col("y.n") - 2 * needed).alias("most")).distinct()
     bits = firsts.select(at.alias("at"), "bits")
-    pairs = written(met.join(bits, "at").join(bits.toDF("at2", "bits2"), "at2").where(
-        F.bit_count(F.col("bits").bitwiseXOR(F.col("bits2"))) <= F.col("most")).select("at", "at2"), "line-pairs")
+    pairs = written(met.join(bits, "at").join(bits.toDF("at2", "bits2"), "at2").withColumn(
+        "apart", F.bit_count(F.col("bits").bitwiseXOR(F.col("bits2")))).where("apart <= most").select("at", "at2", "apart"), "line-pairs")
     sets = written(_full(rows, pairs.select(F.explode(F.array("at", "at2")).alias("at")).select("at.*").distinct(), counts).select(
         at.alias("at"), "words"), "line-sets")
-    both = pairs.join(sets, "at").join(sets.toDF("at2", "words2"), "at2")
-    common = F.size(F.array_intersect("words", "words2"))
-    later = both.where(100 * common >= percent * (F.size("words") + F.size("words2") - common)).select("at2.*").distinct()
+
+    def repeated(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(sets, "at").join(sets.toDF("at2", "words2"), "at2")
+        common = F.size(F.array_intersect("words", "words2"))
+        return both.where(100 * common >= percent * (F.size("words") + F.size("words2") - common)).select("at2").distinct()
+
+    # One earlier match is enough: the closest bitmap first, all others only for lines it does not settle.
+    closest = pairs.groupBy("at2").agg(F.min(F.struct("apart", "at"))["at"].alias("at"))
+    settled = written(repeated(closest), "settled-lines")
+    later = settled.union(repeated(pairs.join(settled, "at2", "left_anti"))).select("at2.*")
     near = firsts.join(later, ["id", "line"]).select(*same, F.lit(True).alias("near"))
     marked = lines.select("id", "line", *same).join(firsts.select(*same, at.alias("first")), same).join(near, same, "left")
     return marked.where(F.col("near") | (at != F.col("first"))).select("id", "line").distinct()
