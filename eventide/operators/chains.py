@@ -42,7 +42,7 @@ def next_after(
     return df.join(found, cond, "left").drop("__src", *[f"__f_{k}" for k in keys])
 
 
-def greedy_chain(df: DataFrame, keys: Sequence[str], ts: str, hold_us: int, max_rounds: int = 40) -> DataFrame:
+def greedy_chain(df: DataFrame, keys: Sequence[str], ts: str, hold_us: int) -> DataFrame:
     """Rows of ``df`` on each key's chain: the first row, then repeatedly the first row after ``t + hold``.
 
     ``df`` must hold one row per ``(keys, ts)``. Every round's tables are
@@ -57,7 +57,7 @@ def greedy_chain(df: DataFrame, keys: Sequence[str], ts: str, hold_us: int, max_
     marked = df.groupBy(*keys).agg(F.min(node).alias("src")).checkpoint(eager=True)
     longest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     rounds = 0
-    while (1 << rounds) < longest and rounds < max_rounds:
+    while (1 << rounds) < longest:
         step = marked.join(jumps, [*keys, "src"]).filter(F.col("dst").isNotNull()).select(*keys, F.col("dst").alias("src"))
         marked = marked.unionByName(step).distinct().checkpoint(eager=True)
         jumps = (
