@@ -26,8 +26,10 @@ def _line_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes, the line each lies in, counted over the slice, and each row's first line."""
     data, offsets = buffer(texts)
     words, starts = word_hashes(data, offsets)
-    begins = np.sort(np.concatenate((offsets[:-1], np.flatnonzero(data == 10) + 1)))
-    return words, np.searchsorted(begins, starts, "right") - 1, np.searchsorted(begins, offsets[:-1], "left")
+    breaks = np.flatnonzero(data == 10)
+    # Every row has a line more than it has line breaks, an empty one too.
+    first = np.arange(len(texts)) + np.searchsorted(breaks, offsets[:-1])
+    return words, np.searchsorted(offsets[:-1], starts, "right") - 1 + np.searchsorted(breaks, starts), first
 
 
 def _counted(rows: DataFrame) -> np.ndarray:

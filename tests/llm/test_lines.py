@@ -32,6 +32,15 @@ def test_lines_equal_all_pairs(spark, sf_dir):
     assert lines.without_repeated_lines(table.where("false")).count() == 0
 
 
+def test_line_numbers_behind_rows_without_a_last_line(spark):
+    # Made up for the test: one line repeated behind a null text, an empty one and one that ends in a line break.
+    again = "first of its kind\nthe line that comes again\nlast of {} others here"
+    texts = ["the line that comes again", None, again.format("seven"), "", again.format("nine") + "\n", "\n", again.format("two")]
+    docs = list(enumerate(texts))
+    table = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.text for r in lines.without_repeated_lines(table).collect()} == plain(docs)
+
+
 def test_pipeline_packs_what_the_stages_leave(spark, data_root):
     table, counts = f"{data_root}/sf0.001", []
     docs = spark.read.parquet(f"{table}/documents.parquet")
