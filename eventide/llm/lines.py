@@ -103,7 +103,7 @@ def _full(rows: DataFrame, wanted: DataFrame, counts: np.ndarray) -> DataFrame:
     return chosen.select("id", "text", "lines").mapInArrow(run, "id long, line long, words array<long>").dropDuplicates(["id", "line"])
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, least: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80, least: int = 1, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``id`` and ``line`` (from 0) of each line whose word set is similar to that of an earlier line.
 
     Lines are ordered by document key and place. Two match if the Jaccard similarity of their
@@ -115,7 +115,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least: int = 3, key: str
     lines = written(_sketched(rows, counts, percent, least), "lines")
     firsts = written(lines.groupBy(*same).agg(F.min(F.struct("id", "line", "bits", "prefix", "places")).alias("first")).select(
         *same, "first.*"), "first-lines")
-    words = written(firsts.select(at.alias("at"), "n", F.explode(F.arrays_zip("prefix", "places")).alias("w")).select(
+    # A set of few words is similar to none but its equals, which are grouped already.
+    words = written(firsts.where(percent * (F.col("n") + 1) <= 100 * F.col("n")).select(at.alias("at"), "n", F.explode(F.arrays_zip("prefix", "places")).alias("w")).select(
         "at", "n", F.col("w.prefix").alias("word"), F.col("w.places").alias("place")), "prefixes")
     x, y = words.alias("x"), words.alias("y")
     needed = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent))
@@ -143,7 +144,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least: int = 3, key: str
     return marked.where(F.col("near") | (at != F.col("first"))).select("id", "line").distinct()
 
 
-def without_repeated_lines(docs: DataFrame, percent: int = 80, least: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeated_lines(docs: DataFrame, percent: int = 80, least: int = 1, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``removed_lines``, their number.
 
     The first of similar lines stays. A text that loses all its lines is empty. Null texts and

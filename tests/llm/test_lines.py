@@ -6,7 +6,7 @@ import corpus_pipeline
 from eventide.llm import lines
 
 
-def plain(docs, percent=80, least=3):
+def plain(docs, percent=80, least=1):
     seen, left = [], {}
     for key, text in sorted(docs):
         kept = []
@@ -41,6 +41,13 @@ def test_line_numbers_behind_rows_without_a_last_line(spark):
     assert {r.doc_id: r.text for r in lines.without_repeated_lines(table).collect()} == plain(docs)
 
 
+def test_copies_of_short_lines_go(spark):
+    # Made up for the test: lines of one and two words, and blank ones, which stay.
+    docs = [(1, "Home\n\nread more\nmore\nhome"), (2, "more READ\n\nread less\nHome\n ")]
+    found = lines.without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: "Home\n\nread more\nmore", 2: "\nread less\n "} == plain(docs)
+
+
 def test_pipeline_packs_what_the_stages_leave(spark, data_root):
     table, counts = f"{data_root}/sf0.001", []
     docs = spark.read.parquet(f"{table}/documents.parquet")
