@@ -1,13 +1,15 @@
 """Language of whole texts by the nearest of several centroids per language.
 
 A text is a TF-IDF vector of hashed byte pairs and triples of unit length; its language
-is that of the centroid with the largest cosine. A text too far from all centroids is rejected.
+is that of the centroid with the largest cosine. A text further from it than nearly all labelled texts
+of that language, cut to a like length, is in no learned language and rejected.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +21,10 @@ DIMENSIONS = 4096
 # Labelled rows that the centroids are fitted on, shared evenly by the languages.
 SAMPLE_ROWS = 3000
 CENTROIDS = 4
-# Cosine below which a text belongs to no learned language.
-LEAST_COSINE = 0.1
+# Characters that labelled texts are cut to: short texts lie further from their centroids than long ones.
+LENGTHS = (16, 32, 64, 128, 512)
+# Share of a language's long labelled texts that count as outliers, and the part of the others' least cosine that a text must reach.
+OUTLIERS, MARGIN = 0.01, 0.9
 
 _LETTER = regex.compile(r"\p{L}")
 _PLAIN = np.arange(256, dtype=np.uint32)
@@ -55,8 +59,21 @@ def _clustered(x: np.ndarray, k: int) -> np.ndarray:
     return centers
 
 
+def _least_cosines(texts: pa.Array, idf: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Cosine that a text of the language reaches at each of ``LENGTHS``: that of the long ones, less what cutting them costs."""
+    sizes = pc.utf8_length(texts).to_numpy(zero_copy_only=False)
+    long = texts.filter(pa.array(sizes >= min(LENGTHS[-1], sizes.max())))
+
+    def cosines(texts):
+        return (_unit(np.log1p(term_counts(texts)) * idf) @ centers.T).max(1)
+
+    whole = cosines(long)
+    cut = np.array([np.median(cosines(pc.utf8_slice_codeunits(long, 0, n))) for n in LENGTHS])
+    return (MARGIN * np.quantile(whole, OUTLIERS) * cut / max(np.median(whole), 1e-12)).astype(np.float32)
+
+
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict:
-    """Centroids of each language from a bounded sample of labelled rows (``SAMPLE_ROWS``).
+    """Centroids and least cosines of each language from a bounded sample of labelled rows (``SAMPLE_ROWS``).
 
     Rows without text or language teach nothing. Without any labelled row there are no centroids.
     """
@@ -65,17 +82,20 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict:
     quota = max(1, SAMPLE_ROWS // max(1, len(counts)))
     sample = rows.sampleBy("lang", {k: min(1.0, 1.2 * quota / n) for k, n in counts.items()}, seed=1).limit(2 * SAMPLE_ROWS).toArrow()
     if not sample.num_rows:
-        return {"names": [], "idf": np.ones(DIMENSIONS, np.float32), "centers": np.zeros((0, DIMENSIONS), np.float32)}
+        return {"names": [], "idf": np.ones(DIMENSIONS, np.float32), "centers": np.zeros((0, DIMENSIONS), np.float32),
+                "least": np.zeros((0, len(LENGTHS)), np.float32)}
     seen = np.concatenate([term_counts(b.column("text")) for b in slices(iter(sample.to_batches()), "text")])
     labels = np.array(sample.column("lang").to_pylist())
     idf = np.log((1 + len(seen)) / (1 + (seen > 0).sum(0))).astype(np.float32) + 1
     vectors = _unit(np.log1p(seen) * idf)
-    names, centers = [], []
+    texts = sample.column("text").combine_chunks()
+    names, centers, least = [], [], []
     for name in sorted(set(labels.tolist())):
         found = _clustered(vectors[labels == name], CENTROIDS)
         names += [name] * len(found)
         centers.append(found)
-    return {"names": names, "idf": idf, "centers": np.concatenate(centers).astype(np.float32)}
+        least += [_least_cosines(texts.filter(pa.array(labels == name)), idf, found)] * len(found)
+    return {"names": names, "idf": idf, "centers": np.concatenate(centers).astype(np.float32), "least": np.stack(least)}
 
 
 def identify(docs: DataFrame, model: dict, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -88,14 +108,17 @@ def identify(docs: DataFrame, model: dict, key: str = "doc_id", text: str = "tex
 
     def run(batches):
         names = np.array([*model["names"], "und"], object)
+        least = np.vstack((model["least"], np.full((1, len(LENGTHS)), 2, np.float32)))
         for part in slices(batches, "text", 2 << 20):
             vectors = _unit(np.log1p(term_counts(part.column("text"))) * model["idf"])
             near = np.hstack((vectors @ model["centers"].T, np.full((len(vectors), 1), -1, np.float32)))
             best = near.argmax(1)
             best[[not _LETTER.search(t or "") for t in part.column("text").to_pylist()]] = len(names) - 1
             score = np.clip(near[np.arange(len(near)), best], 0, 1).astype(np.float64)
+            sizes = pc.fill_null(pc.utf8_length(part.column("text")), 0).to_numpy(zero_copy_only=False)
+            length = np.maximum(np.searchsorted(LENGTHS, sizes, "right") - 1, 0)
             yield pa.RecordBatch.from_arrays(
-                [part.column("key"), pa.array(names[best], pa.string()), pa.array(score), pa.array((best == len(names) - 1) | (score < LEAST_COSINE))],
+                [part.column("key"), pa.array(names[best], pa.string()), pa.array(score), pa.array(score < least[best, length])],
                 ["key", "lang_pred", "score", "rejected"],
             )
 

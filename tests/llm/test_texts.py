@@ -108,6 +108,21 @@ def test_language_on_held_out_texts(spark, sf_dir, odd):
     assert found[0].lang_pred == found[1].lang_pred == "und" and found[1].rejected
 
 
+def test_texts_in_no_learned_language_are_rejected(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
+    # Made up for the test: texts of random Latin letters.
+    letters = np.random.default_rng(7).choice(list("abcdefghijklmnopqrstuvwxyz     "), (100, 900))
+    noise = spark.createDataFrame([(-1 - i, "".join(x), "none") for i, x in enumerate(letters.tolist())], docs.schema)
+    table = docs.union(noise)
+    langs = {r.doc_id: r.lang for r in table.collect()}
+    for left_out in ("de", "fr"):
+        model = languages.fit(docs.where(docs.lang != left_out))
+        found = [(langs[r.doc_id], r.rejected) for r in languages.identify(table, model).collect()]
+        assert np.mean([rejected for lang, rejected in found if lang == left_out]) > 0.95
+        assert all(rejected for lang, rejected in found if lang == "none")
+        assert np.mean([rejected for lang, rejected in found if lang not in (left_out, "none")]) < 0.01
+
+
 def test_empty_tables(spark, odd):
     none, words = odd.where("false"), vocabulary("byte_bpe_50k.json")
     assert bpe.encode(none, words).count() == packing.pack(none, vocabulary("word_bpe_49k.json"), 1).count() == 0
