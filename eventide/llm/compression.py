@@ -1,79 +1,70 @@
 """Code length of texts by prediction by partial matching over bytes.
 
-The longest context is the whole line: one seen in training is predicted by its count, else it
-escapes to its tokens. A token seen in training is predicted by its count too. Whatever mass the rate of new tokens leaves for the escape is spread over all tokens by a trie of byte contexts,
-from four bytes down to none: each context escapes to the next shorter one, which leaves out
-the bytes that the longer one has already offered.
+Every byte of a text, and its end, is predicted from the bytes before it, across words and lines. The counts
+after the longest context are blended with the prediction of the next shorter one, down to none; a context's
+weight for the shorter one is the number of different symbols seen after it. Contexts are counted over all
+training texts and priced in tables. Each block of texts asks for its distinct contexts once.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
-from hashlib import blake2b
-
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import slices, written
+from eventide.llm.text import buffer, word_hashes
 
-# Bytes of context below the whole token. The trie has at most 257 ** (ORDER + 1) leaves.
-ORDER = 4
+# Bytes of context. A symbol, a byte or the end of a text, takes BITS bits of an item.
+ORDER = 6
+BITS = 9
 END = 256
+BLOCK_BYTES = 8 << 20
 
 
-class ByteTrie:
-    """Symbol counts after each context of up to ``ORDER`` bytes of the same token."""
-
-    def __init__(self, events: dict[tuple[tuple[int, ...], int], int]):
-        self.after: dict[tuple[int, ...], dict[int, int]] = defaultdict(Counter)
-        for (context, symbol), n in events.items():
-            for k in range(len(context) + 1):
-                self.after[context[k:]][symbol] += n
-        self.known: dict[tuple[tuple[int, ...], int], float] = {}
-
-    def cost(self, context: tuple[int, ...], symbol: int) -> float:
-        """log10 of the symbol's probability after the context."""
-        if (context, symbol) not in self.known:
-            left, out, at = 0.0, set(), context
-            while True:
-                seen = {s: n for s, n in self.after.get(at, {}).items() if s not in out}
-                total = sum(seen.values())
-                if symbol in seen:
-                    left += math.log10(seen[symbol] / (total + len(seen)))
-                    break
-                if seen:
-                    left += math.log10(len(seen) / (total + len(seen)))
-                    out |= seen.keys()
-                if not at:
-                    left -= math.log10(END + 1 - len(out))
-                    break
-                at = at[1:]
-            self.known[context, symbol] = left
-        return self.known[context, symbol]
-
-    def token(self, token: bytes) -> float:
-        """log10 of a token's probability, its end included."""
-        return sum(self.cost(tuple(token[max(0, i - ORDER):i]), s) for i, s in enumerate([*token, END]))
-
-
-def _trie(words: DataFrame) -> ByteTrie:
-    """Count the contexts of all distinct training tokens; only the bounded trie reaches the driver."""
-    def run(batches):
-        events: Counter = Counter()
-        for batch in batches:
-            for word in batch.column("word").to_pylist():
-                token = word.encode()
-                events.update((token[max(0, i - ORDER):i], s) for i, s in enumerate([*token, END]))
-        found = list(events.items())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([k[0] for k, _ in found], pa.binary()), pa.array([k[1] for k, _ in found], pa.int64()), pa.array([n for _, n in found], pa.int64())],
-            ["context", "symbol", "n"])
+def _items(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol with its context and each token, as one number, and the row it lies in.
 
-    found = words.mapInArrow(run, "context binary, symbol long, n long").groupBy("context", "symbol").agg(F.sum("n").alias("n")).toArrow()
-    return ByteTrie({(tuple(c), s): n for c, s, n in zip(*(found.column(x).to_pylist() for x in ("context", "symbol", "n")))})
+    A symbol stands in the lowest bits, the one before it in the next; before a text there are ends only.
+    Tokens, the lower-cased words and the end of each text, are negative.
+    """
+    data, offsets = buffer(texts)
+    rows = np.arange(len(texts))
+    row = np.repeat(rows, np.diff(offsets) + 1)
+    symbols = np.full(len(row), END, np.int64)
+    symbols[np.arange(len(data)) + np.repeat(rows, np.diff(offsets))] = data
+    place = np.arange(len(row)) - (offsets[:-1] + rows)[row]
+    events = symbols.copy()
+    for k in range(1, ORDER + 1):
+        before = np.full(len(row), END, np.int64)
+        before[k:] = symbols[:-k]
+        before[place < k] = END
+        events |= before << BITS * k
+    words, starts = word_hashes(data, offsets)
+    tokens = (np.append(words, np.zeros(len(texts), np.uint64)) | np.uint64(1 << 63)).view(np.int64)
+    return np.append(events, tokens), np.concatenate((row, np.searchsorted(offsets[:-1], starts, "right") - 1, rows))
+
+
+def probabilities(events: DataFrame) -> DataFrame:
+    """``item`` and ``p``, its last symbol's probability after the others, for events counted ``n`` times in training, or never."""
+    levels = [events]
+    for k in range(ORDER, 0, -1):
+        shorter = F.col("item").bitwiseAND((1 << BITS * k) - 1).alias("item")
+        levels.append(written(levels[-1].groupBy(shorter).agg(F.sum("n").alias("n")), f"contexts-{k - 1}"))
+    # A context has at most END + 1 rows.
+    same = Window.partitionBy(F.shiftright("item", BITS))
+    p = None
+    for k, level in enumerate(reversed(levels)):
+        counted = level.select("item", "n", F.sum("n").over(same).alias("total"), F.count_if(F.col("n") > 0).over(same).alias("kinds"))
+        if p is None:
+            counted = counted.withColumn("shorter", F.lit(1 / (END + 1)))
+        else:
+            counted = counted.withColumn("part", F.col("item").bitwiseAND((1 << BITS * k) - 1)).join(p.toDF("part", "shorter"), "part")
+        blended = (F.col("n") + F.col("kinds") * F.col("shorter")) / (F.col("total") + F.col("kinds"))
+        p = written(counted.select("item", F.when(F.col("total") > 0, blended).otherwise(F.col("shorter")).alias("p")), f"probabilities-{k}")
+    return p
 
 
 def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -82,65 +73,52 @@ def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "t
     Returns ``key``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (add-one token frequencies) and
     ``score`` for each row. Tokens are lower-cased words and one end per text; a null text is its end alone.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
-                       F.coalesce(training, F.lit(False)).alias("training"), F.col(text).cast("string").alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text).cast("string").alias("text"))
+    kind = rows.schema["key"].dataType.simpleString()
 
-    def counted(batches):
-        for batch in batches:
-            for part in slices(iter([batch]), "text", 1 << 20):
-                found = []
-                for i, text in enumerate(part.column("text").to_pylist()):
-                    found.append((i, True, None, 1, b"", 1))
-                    lines = Counter(b" ".join(x.split()) for x in (text or "").encode().lower().split(b"\n"))
-                    lines.pop(b"", None)
-                    for line, m in lines.items():
-                        name = int.from_bytes(blake2b(line, digest_size=8).digest(), "little", signed=True)
-                        found.append((i, False, name, m, None, 0))
-                        found.extend((i, False, name, m, word, n) for word, n in Counter(line.split(b" ")).items())
-                    if len(found) > 1 << 18:
-                        yield table(part, found)
-                        found = []
-                if found:
-                    yield table(part, found)
-
-    def table(part, found):
-        row, end, line, m, word, n = zip(*found)
-        row = pa.array(row, pa.int64())
-        # The key stands with the end alone; all other rows of a text have a null there.
-        keys = pc.if_else(pa.array(end), part.column("key").take(row), pa.scalar(None, part.column("key").type))
-        return pa.RecordBatch.from_arrays(
-            [part.column("row").take(row), keys, part.column("training").take(row), pa.array(line, pa.int64()), pa.array(m, pa.int64()),
-             pa.array(word, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())],
-            ["row", "key", "training", "line", "m", "word", "n"])
+    def blocked(batches):
+        first = TaskContext.get().partitionId() << 32
+        for i, part in enumerate(slices(batches, "text", BLOCK_BYTES)):
+            yield part.append_column("block", pa.array(np.full(len(part), first + i)))
 
-    kind = rows.schema["key"].dataType.simpleString()
-    parts = written(rows.mapInArrow(counted, f"row long, key {kind}, training boolean, line long, m long, word string, n long"), "tokens")
-    tokens = parts.where("word is not null")
-    words = written(tokens.groupBy("word").agg(F.sum(F.when(F.col("training"), F.col("n") * F.col("m")).otherwise(0)).alias("c")), "words")
-    total, distinct, once = words.where("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*"), F.count_if(F.col("c") == 1)).first()
-    lines = written(parts.where("word is null and training").groupBy("line").agg(F.sum("m").alias("seen")), "known-lines")
-    all_lines, new_lines = lines.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") == 1)).first()
-    trie = _trie(words.where("c > 0").select("word"))
-    escape = min(max(once, 1) / max(total, 1), 0.5) if total else 1.0
-    again = min(max(1 - new_lines / max(all_lines, 1), 0.001), 0.9) if all_lines else 0.0
-
-    def priced(batches):
+    def counted(batches):
         for batch in batches:
-            cost = [math.log10((1 - escape) * c / max(total, 1) + escape * 10 ** max(trie.token(w.encode()), -290.0)) if c or len(w) < 60
-                    else math.log10(escape) + trie.token(w.encode()) for w, c in zip(batch.column("word").to_pylist(), batch.column("c").to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cost, pa.float64())], ["word", "c", "cost"])
-
-    prices = words.mapInArrow(priced, "word string, c long, cost double")
-    n = F.col("n")
-    by_line = tokens.drop("training").join(prices, "word").groupBy("row", "line").agg(
-        F.max("key").alias("key"), F.max("m").alias("m"), F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("c") > 0, n).otherwise(0)).alias("n_known"),
-        F.sum(n * F.log10((F.col("c") + 1) / F.lit(float(total + distinct + 1)))).alias("base"), F.sum(n * F.col("cost")).alias("cost"))
-    # A line is either one of the known lines as a whole or made of its tokens; both ways add up.
-    whole = F.log10(F.lit(again) * F.col("seen") / F.lit(float(max(all_lines, 1))))
-    spelled = F.col("cost") + math.log10(1 - again)
-    most = F.greatest(whole, spelled)
-    cost = F.when(F.col("line").isNull(), F.col("cost")).when(F.col("seen").isNull(), spelled).otherwise(
-        most + F.log10(1 + F.pow(F.lit(10.0), F.least(whole, spelled) - most)))
-    return by_line.join(lines, "line", "left").groupBy("row").agg(
-        F.max("key").alias(key), *(F.sum(F.col("m") * F.col(x)).alias(x) for x in ("n_tokens", "n_known")), F.lit(total).cast("long").alias("train_tokens"),
-        F.sum(F.col("m") * F.col("base")).alias("base_score"), F.sum(F.col("m") * cost).alias("score")).drop("row")
+            blocks = batch.column("block").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                for part in slices(iter([batch.slice(a, b - a)]), "text", BLOCK_BYTES):
+                    items, row = _items(part.column("text"))
+                    known = part.column("training").to_numpy(zero_copy_only=False)[row]
+                    seen, n = np.unique(items[known], return_counts=True)
+                    others = np.setdiff1d(items[~known], seen)
+                    found = np.append(seen, others)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(found), blocks[a])), pa.array(found), pa.array(np.append(n, np.zeros(len(others), np.int64)))],
+                        ["block", "item", "n"])
+
+    blocks = written(rows.mapInArrow(blocked, f"key {kind}, training boolean, text string, block long"), "text-blocks")
+    asked = written(blocks.select("training", "text", "block").mapInArrow(counted, "block long, item long, n long"), "items")
+    counts = written(asked.groupBy("item").agg(F.sum("n").alias("n")), "item-counts")
+    tokens = counts.where("item < 0")
+    total, distinct = tokens.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    values = probabilities(counts.where("item >= 0")).select("item", F.log10("p").alias("value")).union(tokens.select("item", F.col("n").cast("double")))
+
+    def scored(texts: pa.Table, prices: pa.Table) -> pa.Table:
+        items, row = _items(texts.column("text").combine_chunks())
+        known, value = (prices.column(x).to_numpy() for x in ("item", "value"))
+        order = np.argsort(known)
+        value = value[order][np.searchsorted(known[order], items)]
+        token = items < 0
+
+        def summed(which, x):
+            return np.bincount(row[which], x, len(texts))
+
+        n = value[token]
+        return pa.table({
+            key: texts.column("key"), "n_tokens": summed(token, None), "n_known": summed(token, n > 0).astype(np.int64),
+            "train_tokens": np.full(len(texts), total), "base_score": summed(token, np.log10((n + 1) / (total + distinct + 1))),
+            "score": summed(~token, value[~token])})
+
+    prices = asked.select("block", "item").join(values, "item")
+    return blocks.select("key", "text", "block").groupBy("block").cogroup(prices.groupBy("block")).applyInArrow(
+        scored, f"`{key}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
