@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import bpe, caps, compression, languages, lines, minhash, packing, pages, quality, shards
+from eventide.llm import bpe, caps, compression, languages, lines, minhash, packing, pages, quality, search, shards
 from eventide.llm.tokens import vocabulary
 from eventide.session import scratch_path
 from eventide.sources.tables import read_table
@@ -79,3 +79,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """log10 probability of every document under a model of those that are not held out."""
     return compression.score(read_table(spark, data_dir, "documents"), ~held_out(7)).withColumn("held_out", held_out(7))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
