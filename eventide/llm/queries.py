@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import bpe, caps, compression, languages, lines, minhash, packing, pages, quality, search, shards
+from eventide.llm import bpe, caps, compression, languages, lines, minhash, packing, pages, quality, search, shards, toxicity
 from eventide.llm.tokens import vocabulary
 from eventide.session import scratch_path
 from eventide.sources.tables import read_table
@@ -84,3 +84,12 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that answer each benchmark item best."""
     return search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    known = docs.where(~held_out(4))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.fit(known.select("doc_id", "text").join(labels, "doc_id"), languages.fit(known))
+    return toxicity.score(docs, model).select("doc_id", held_out(4).alias("held_out"), "score", "predicted")

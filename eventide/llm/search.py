@@ -31,15 +31,15 @@ OWNERS = (0.01, 0.1)
 # Leading bits of a term's hash that tell whether any item may ask for it: 1 MB sent to each task, whatever the number of items.
 FILTER_BITS = 20
 
-_TERM_BYTE = np.full(256, 0x20, np.uint8)
+TERM_BYTE = np.full(256, 0x20, np.uint8)
 for _first, _last in ((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)):
-    _TERM_BYTE[_first:_last + 1] = np.arange(_first, _last + 1)
+    TERM_BYTE[_first:_last + 1] = np.arange(_first, _last + 1)
 
 
 def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all terms (runs of letters, digits and non-ASCII characters, A-Z as a-z), and each row's bounds in them."""
     data, offsets = buffer(texts)
-    hashes, starts = word_hashes(_TERM_BYTE[data], offsets)
+    hashes, starts = word_hashes(TERM_BYTE[data], offsets)
     return hashes.view(np.int64), np.searchsorted(starts, offsets)
 
 
