@@ -90,6 +90,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones that are not held out."""
     docs = read_table(spark, data_dir, "documents")
     known = docs.where(~held_out(4))
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(known.select("doc_id", "text").join(labels, "doc_id"), languages.fit(known))
+    model = toxicity.fit(known, read_table(spark, data_dir, "labels").where(~held_out(4)), languages.fit(known))
     return toxicity.score(docs, model).select("doc_id", held_out(4).alias("held_out"), "score", "predicted")
