@@ -13,11 +13,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # City bounding box and grid constants: west/east longitude, south/north
-# latitude, cell width and height in degrees, and cells per grid row.
+# latitude, cell width and height in degrees, and the cells of a grid row and column.
 LON_WEST, LON_EAST = -74.05, -73.7
 LAT_SOUTH, LAT_NORTH = 40.5, 41.0
 CELL_DEG_LON, CELL_DEG_LAT = 0.0014, 0.00125
-GRID_COLUMNS = 250
+GRID_COLUMNS, GRID_ROWS = 250, 400
 # Kilometres per degree used by the distance metric.
 KM_PER_DEGREE = 110.25
 

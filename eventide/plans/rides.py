@@ -243,17 +243,19 @@ def travel_time_prediction(spark: SparkSession, data_dir: str, target_rows: int
 
 
 def route_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grid cells on each city trip's straight path, walked west to east, one step per cell.
+    """Grid cells on each finished trip's straight path, walked west to east, one step per cell.
 
     The walk from the western end ``(x0, y0)`` to the eastern end takes
     ``dx + |dy|`` unit steps; after ``i`` steps it has made
     ``round(i * dx / (dx + |dy|))`` steps east and the rest north or south,
-    which keeps every visited cell next to the ideal line. Trips are limited
-    to the city box, so a walk never exceeds the grid's 650 steps.
+    which keeps every visited cell next to the ideal line. A trip that begins
+    or ends outside the city gives the part of its walk that lies on the grid,
+    numbered from 0, so no trip has more than 650 steps. Trips with a missing
+    coordinate (0.0) have no path.
     """
-    ends = end_rows(cleanse_rides(rides_of(spark, data_dir)))
-    sx, sy = geo.cell_x("start_lon").cast("int"), geo.cell_y("start_lat").cast("int")
-    ex, ey = geo.cell_x("end_lon").cast("int"), geo.cell_y("end_lat").cast("int")
+    ends = end_rows(rides_of(spark, data_dir)).where("start_lon != 0 and start_lat != 0 and end_lon != 0 and end_lat != 0")
+    sx, sy = geo.cell_x("start_lon").cast("long"), geo.cell_y("start_lat").cast("long")
+    ex, ey = geo.cell_x("end_lon").cast("long"), geo.cell_y("end_lat").cast("long")
     west_first = sx <= ex
     pts = ends.select(
         "ride_id",
@@ -263,11 +265,21 @@ def route_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(west_first, ey - sy).otherwise(sy - ey).alias("dy"),
     )
     total = F.col("dx") + F.abs(F.col("dy"))
-    steps = F.sequence(F.lit(0), total)
-    walked = pts.select("ride_id", "x0", "y0", "dx", "dy", F.posexplode(steps).alias("step", "i"))
-    east = F.when(total == 0, 0).otherwise(
-        F.floor((F.col("i") * F.col("dx") * 2 + total) / (total * 2)).cast("int")
-    )
+    x0, y0, dx, dy = (F.col(c) for c in ("x0", "y0", "dx", "dy"))
+    # Steps at which the walk is within the columns (from 0 to `right`) and within the rows of the grid.
+    right, bottom = geo.GRID_COLUMNS - 1, geo.GRID_ROWS - 1
+    in_columns = (F.when(dx > 0, F.ceil((-2 * x0 - 1) * total / (2 * dx))).when(x0 >= 0, 0),
+                  F.when(dx > 0, F.ceil((2 * (right - x0) + 1) * total / (2 * dx)) - 1).when(x0 <= right, total))
+    near, far = F.when(dy > 0, -y0).otherwise(y0 - bottom), F.when(dy > 0, bottom - y0).otherwise(y0)
+    in_rows = (F.when(dy != 0, F.floor((2 * near - 1) * total / (2 * F.abs(dy))) + 1).when(y0 >= 0, 0),
+               F.when(dy != 0, F.floor((2 * far + 1) * total / (2 * F.abs(dy)))).when(y0 <= bottom, total))
+    # A walk that never meets a column or row of the grid has a null bound and drops out.
+    bounds = pts.withColumn("enter", in_columns[0]).withColumn("leave", in_columns[1]).withColumn("enter_row", in_rows[0]).withColumn(
+        "leave_row", in_rows[1]).dropna()
+    first = F.greatest(F.lit(0), "enter", "enter_row")
+    last = F.least(total, "leave", "leave_row")
+    walked = bounds.where(first <= last).select("ride_id", "x0", "y0", "dx", "dy", F.posexplode(F.sequence(first, last)).alias("step", "i"))
+    east = F.when(total == 0, 0).otherwise(F.floor((F.col("i") * F.col("dx") * 2 + total) / (total * 2)))
     north_south = (F.col("i") - east) * F.signum(F.col("dy")).cast("int")
     return walked.select(
         "ride_id",
@@ -379,7 +391,7 @@ SELECT s.ride_id,
 FROM s LEFT JOIN e USING (ride_id)
 """
 
-_FEATURES_SQL = f"""
+FEATURES_SQL = f"""
 SELECT *, {_cell_sql('end_lon', 'end_lat')} AS cell,
        CAST(trunc(({_dir_sql('end_lon', 'end_lat', 'start_lon', 'start_lat')}) / 45.0) AS INTEGER) AS sector,
        {_km_sql('start_lon', 'start_lat', 'end_lon', 'end_lat')} AS km, {MINUTES_SQL} AS minutes
@@ -388,12 +400,12 @@ SELECT *, {_cell_sql('end_lon', 'end_lat')} AS cell,
 TRAVEL_TIME_MODEL_SQL = f"""
 SELECT cell, sector, count(*) AS n,
        CASE WHEN sum(km * km) <> 0 THEN sum(km * minutes) / sum(km * km) END AS slope
-FROM ({_FEATURES_SQL} FROM (SELECT DISTINCT ON (ride_id) * FROM taxi_rides WHERE NOT is_start AND {CITY_SQL}))
+FROM ({FEATURES_SQL} FROM (SELECT DISTINCT ON (ride_id) * FROM taxi_rides WHERE NOT is_start AND {CITY_SQL}))
 GROUP BY cell, sector
 """
 
 TRAVEL_TIME_PREDICTION_SQL = f"""
-WITH f AS ({_FEATURES_SQL}, {EVENT_TIME_SQL} AS et
+WITH f AS ({FEATURES_SQL}, {EVENT_TIME_SQL} AS et
            FROM (SELECT DISTINCT ON (ride_id, is_start) * FROM taxi_rides WHERE {CITY_SQL})),
 s AS (SELECT * FROM f WHERE is_start), e AS (SELECT * FROM f WHERE NOT is_start),
 m AS (SELECT s.ride_id, s.km, count(e.ride_id) AS n, sum(e.km * e.km) AS sxx, sum(e.km * e.minutes) AS sxy

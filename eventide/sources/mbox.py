@@ -42,8 +42,8 @@ def _header(lines: Column, name: str) -> Column:
 def parse_mails(mails: DataFrame) -> DataFrame:
     """Extract the six record fields of each mail; fields are null where the mail lacks them."""
     text = F.col("mail")
-    # A final newline ends the last line; it does not start another one.
-    text = F.when(text.endswith("\n"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
+    # The last newline ends the last line, and empty lines before the next mail belong to neither.
+    text = F.rtrim(text, F.lit("\n"))
     lines = F.split(text, "\n", -1)
     blank_at = F.array_position(F.transform(lines, lambda l: l.rlike("^[\\x00-\\x20]*$")), True)
     head = F.when(blank_at > 0, F.slice(lines, 1, blank_at - 1)).otherwise(lines)
@@ -66,7 +66,7 @@ def parse_mails(mails: DataFrame) -> DataFrame:
         F.date_format(ts, "yyyy-MM-dd-HH:mm:ss").alias("ts"),
         _header(head, "from: ").alias("sender"),
         _header(head, "subject: ").alias("subject"),
-        body.alias("body"),
+        F.when(body.rlike("[^\\x00-\\x20]"), body).alias("body"),
         F.coalesce(_header(head, "in-reply-to: "), F.lit("null")).alias("reply_to"),
     )
 

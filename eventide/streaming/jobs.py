@@ -144,114 +144,6 @@ def run_until_done(df: DataFrame, sink_path: str, checkpoint_path: str, fmt: str
         raise query.exception()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
-def write_once(df: DataFrame, path: str) -> None:
-    """Write one micro-batch's output unless a committed copy (with its ``_SUCCESS`` marker) is already there.
-
-    Nothing is deleted: an attempt that died before committing left only
-    Spark's ``_temporary`` folder, which readers skip, and the retry appends
-    the batch's files beside it.
-    """
-    if _exists(df.sparkSession, f"{path}/_SUCCESS"):
-        return
-    df.write.mode("append").parquet(path)
-
-
-def ingest_topic_stream(
-    messages: DataFrame,
-    topic_name: str,
-    decoder,
-    columns: list[str],
-    table_path: str,
-    rejects_path: str,
-    checkpoint_path: str,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Decode one topic continuously into a typed table and a rejects table.
-
-    Each micro-batch is written under ``batch=<id>`` in both tables with
-    :func:`write_once`, so a batch replayed after a failure does not repeat
-    committed output: together with the checkpointed offsets every message
-    lands exactly once. Redeliveries inside the watermark are dropped.
-    """
-    decoded = decoder(
-        messages.filter(F.col("topic") == topic_name)
-        .withWatermark("landed_at", "1 hour")
-        .dropDuplicatesWithinWatermark(["partition", "offset"])
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_once(topic.valid(batch, columns), f"{table_path}/batch={batch_id}")
-        write_once(topic.rejects(batch), f"{rejects_path}/batch={batch_id}")
-        batch.unpersist()
-
-    writer = decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
-
-
-def latest_event_updates(rides: DataFrame) -> DataFrame:
-    """Each taxi's latest event as a streaming aggregation (emit with output mode ``update``).
-
-    The greatest event time wins, END over START on a tie, then the smaller
-    ride id; ``max`` of a struct keeps one row of state per taxi.
-    """
-    ev = rides.withColumn("event_time", geo.event_time())
-    packed = F.struct(
-        F.col("event_time"), (~F.col("is_start")).alias("is_end"), (-F.col("ride_id")).alias("neg_ride"),
-        "ride_id", "is_start", "driver_id", "start_lon", "start_lat", "end_lon", "end_lat",
-    )
-    best = ev.groupBy("taxi_id").agg(F.max(packed).alias("b"))
-    return best.select(
-        "taxi_id", "b.ride_id", "b.is_start", "b.event_time", "b.driver_id",
-        "b.start_lon", "b.start_lat", "b.end_lon", "b.end_lat",
-    )
-
-
-def upsert_latest_events(updates: DataFrame, table_path: str, checkpoint_path: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Keep a table keyed by ``taxi_id`` current: every micro-batch's updated rows replace their keys.
-
-    Each batch writes a new snapshot ``snapshot=<id>`` (previous snapshot minus
-    the updated keys, plus the updates); readers take the newest complete
-    snapshot with :func:`read_latest_snapshot`. A replayed batch keeps an
-    already committed snapshot.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = read_latest_snapshot(spark, table_path, before=batch_id)
-        fresh = batch.dropDuplicates(["taxi_id"])
-        merged = fresh if previous is None else previous.join(fresh.select("taxi_id"), "taxi_id", "left_anti").unionByName(fresh)
-        write_once(merged, f"{table_path}/snapshot={batch_id}")
-
-    writer = updates.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
-
-
-def read_latest_snapshot(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame | None:
-    """The newest snapshot of an upserted table (optionally older than batch ``before``), or None."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    ids = []
-    for status in fs.listStatus(jvm_path):
-        name = status.getPath().getName()
-        if name.startswith("snapshot=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    ids = [i for i in ids if before is None or i < before]
-    if not ids:
-        return None
-    return spark.read.parquet(f"{table_path}/snapshot={max(ids)}")
-
-
 def reconcile_stream(rides: DataFrame, fares: DataFrame, delay: str = "3 hours", tolerance: str = "0 seconds") -> DataFrame:
     """Ride starts matched with fares as a full outer stream-stream join.
 

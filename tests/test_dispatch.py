@@ -135,3 +135,32 @@ def test_route_walks_are_connected(spark, tmp_path):
         for (_, a), (_, b) in zip(steps, steps[1:]):
             ax, ay, bx, by_ = a % 250, a // 250, b % 250, b // 250
             assert abs(ax - bx) + abs(ay - by_) == 1
+
+
+def test_route_walks_keep_the_part_on_the_grid(spark, tmp_path):
+    """A walk that begins or ends outside equals the part on the grid of a walk taken step by step."""
+    import random
+
+    pick, rows = random.Random(3), []
+    for ride_id in range(60):
+        lon = [pick.uniform(-74.3, -73.5) for _ in range(2)]
+        lat = [pick.uniform(40.3, 41.2) if ride_id % 5 else 40.75 for _ in range(2)]
+        rows.append((ride_id, False, T0, T0, lon[0], lat[0], lon[1], lat[1], 1, 1, 1, T0))
+    rows.append((99, False, T0, T0, 0.0, 0.0, -73.9, 40.7, 1, 1, 1, T0))
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, SCHEMA).write.parquet(folder + "/taxi_rides.parquet")
+    got = {}
+    for r in sorted(rides.route_cells(spark, folder).collect()):
+        got.setdefault(r.ride_id, []).append(r.cell)
+    want = {}
+    for ride_id, *_, slon, slat, elon, elat, _, _, _, _ in rows[:-1]:
+        (x, y), (right, last) = sorted(
+            [(math.floor((74.05 - abs(_f32(a))) / 0.0014), math.floor((41.0 - _f32(b)) / 0.00125)) for a, b in ((slon, slat), (elon, elat))],
+            key=lambda point: point[0])
+        total = right - x + abs(last - y)
+        for i in range(total + 1):
+            east = (2 * i * (right - x) + total) // (2 * total)
+            at = x + east, y + (i - east) * (1 if last > y else -1)
+            if 0 <= at[0] < 250 and 0 <= at[1] < 400:
+                want.setdefault(ride_id, []).append(at[0] + 250 * at[1])
+    assert got == want and len(got) > 30

@@ -133,7 +133,7 @@ def test_equal_mails_parse_alike_wherever_they_stand(spark):
     mail = "From dev-return-1\nSubject: one\n\nbody\n\n"
     df = spark.createDataFrame([("a.mbox", 0, mail + mail)], "archive string, chunk int, content string")
     assert [r.mail for r in mbox.split_mails(df).collect()] == [mail, mail]
-    assert [r.body for r in mbox.parse_mails(mbox.split_mails(df)).collect()] == ["\nbody\n\n"] * 2
+    assert [r.body for r in mbox.parse_mails(mbox.split_mails(df)).collect()] == ["\nbody\n"] * 2
 
 
 def test_mbox_parsing(spark):
@@ -146,9 +146,12 @@ def test_mbox_parsing(spark):
         "From: Bob <bob@x>\nSubject: no id\n\nbody\n"
         "From dev-return-3-x@lists.example.org Sat Mar 16 01:02:03 2024\n"
         "Message-ID: <m3@x>\nFrom: Cy <cy@x>\nSubject: a #|# b\n\nbody\n"
+        "From dev-return-4-x@lists.example.org Sat Mar 16 01:02:03 2024\n"
+        "Message-ID: <m4@x>\nFrom: Di <di@x>\nSubject: empty\n\n\n\n"
     )
     df = spark.createDataFrame([("a.mbox", 0, content)], "archive string, chunk int, content string")
     got = mbox.mails_from_archive(df).collect()
+    # The last mail of the archive has empty lines only behind its headers.
     assert len(got) == 1
     m = got[0]
     assert (m.message_id, m.ts, m.sender, m.subject, m.reply_to) == (
@@ -177,7 +180,7 @@ def test_ride_lines_read_back_unchanged(spark):
     lines = exports.ride_line(df).select(
         F.lit(0).alias("partition"), F.col("ride_id").alias("offset"), "value", F.lit(None).cast("timestamp").alias("landed_at")
     )
-    decoded = topic.decode_rides(lines)
+    decoded = topic.decode_rides(lines, count_optional=True)
     assert decoded.filter(F.col("problem").isNotNull()).count() == 0
     back = decoded.select(*[c for c in df.columns if c != "arrived_at"])
     assert sorted(back.collect()) == sorted(df.drop("arrived_at").collect())
@@ -189,7 +192,7 @@ def test_shortest_text_round_trips(spark):
     import numpy as np
 
     rnd = random.Random(1)
-    vals = [rnd.uniform(-180, 180) for _ in range(300)] + [21.0, 0.1, 40.8203125, -73.7, 0.00012, 12345678.5]
+    vals = [rnd.uniform(-180, 180) for _ in range(300)] + [21.0, 0.1, 40.8203125, -73.7, 0.00012, 12345678.5, 1e7, -2.5e21]
     df = spark.createDataFrame([(v, v) for v in vals], "d double, f float")
     out = df.select("d", "f", shortest_text("d", "double").alias("ds"), shortest_text("f", "float").alias("fs"))
     for r in out.collect():
@@ -199,6 +202,12 @@ def test_shortest_text_round_trips(spark):
         assert r.fs == np.format_float_positional(np.float32(r.f), unique=True, trim="0")
 
 
+def test_doubles_of_any_size_keep_their_digits(spark):
+    vals = [3.1e-40, 1.2345678901234567e-30, 4.9e-324, 1.5e300, -1.7976931348623157e308, 123456789012.125, -2.5e-7, 1e22, 0.0]
+    out = spark.createDataFrame([(v,) for v in vals], "d double").select("d", shortest_text("d").alias("s")).collect()
+    assert all(float(r.s) == r.d and set(r.s) <= set("-.0123456789") for r in out)
+
+
 def test_topic_decoders_reject_bad_lines(spark):
     # Made-up message values, valid and malformed.
     values = [
@@ -207,10 +216,11 @@ def test_topic_decoders_reject_bad_lines(spark):
         "3,END,2024-02-30 00:00:10,2024-03-04 00:00:00,-73.9,40.7,-73.9,40.8,2,7,7",
         "4,END,2024-03-04 00:00:10,2024-03-04 00:00:00,-73.9,40.7,-73.9,40.8,2,7",
         None,
+        "6,START,2024-03-04 00:00:10,1970-01-01 00:00:00,-73.9,40.7,-73.9,40.8,,7,7",
     ]
     df = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "partition int, offset long, value string")
     got = topic.decode_rides(df).orderBy("offset").collect()
-    assert [r.problem is None for r in got] == [True, False, False, False, False]
+    assert [r.problem is None for r in got] == [True, False, False, False, False, False]
     assert got[0].end_lon == 0.0 and got[0].event_time == ts(10)
 
 
@@ -221,16 +231,21 @@ def test_invoice_and_tweet_decoding(spark):
         '{"InvoiceNumber": 13, "CreatedTime": 1709511420458, "StoreID": "ST1", "TotalAmount": 1}',
         '{oiceNumber": 14}',
         '{"InvoiceNumber": 15, "CreatedTime": "x", "StoreID": "ST1", "TotalAmount": 1}',
+        '{"InvoiceNumber": 16, "CreatedTime": "1709511420458", "StoreID": 7, "TotalAmount": 1}',
+        '{"InvoiceNumber": 17, "CreatedTime": "1709511420458", "StoreID": "ST1", "TotalAmount": "1"}',
+        '{"InvoiceNumber": 18, "CreatedTime": "1709511420458", "StoreID": "ST1", "TotalAmount": 2.5e0} tail',
+        '{"InvoiceNumber": 19, "CreatedTime": "1709511420458", "StoreID": "ST1", "TotalAmount": 2.5e0}',
     ]
     df = spark.createDataFrame([(0, i, v) for i, v in enumerate(inv)], "partition int, offset long, value string")
     got = topic.valid(topic.decode_invoices(df), topic.INVOICE_OUTPUT).orderBy("offset").collect()
-    assert [(r.invoice_number, str(r.total_amount)) for r in got] == [("12", "10.01"), ("13", "1.00")]
+    assert [(r.invoice_number, str(r.total_amount)) for r in got] == [("12", "10.01"), ("19", "2.50")]
     tw = ['{"lang": "en", "text": "hi", "entities": {"hashtags": [{"text": "A"}, {"text": "a"}, {"text": "A"}]}}',
-          '{"delete": {"status": {"id": 1}}}', "not json", "[1, 2]"]
+          '{"delete": {"status": {"id": 1}}}', "not json", "[1, 2]",
+          '{"lang": 5, "text": true}', '{"lang": "en"} tail', '{"lang": "en"}, {"lang": "de"}']
     df = spark.createDataFrame([(0, i, v, ts(i)) for i, v in enumerate(tw)],
                                "partition int, offset long, value string, landed_at timestamp")
     got = topic.valid(topic.decode_tweets(df), topic.TWEET_OUTPUT).orderBy("offset").collect()
-    assert [(r.lang, r.text, r.tags) for r in got] == [("en", "hi", ["A", "a", "A"]), ("", "", [])]
+    assert [(r.lang, r.text, r.tags) for r in got] == [("en", "hi", ["A", "a", "A"]), ("", "", []), ("", "", [])]
 
 
 def test_asof_revisions_correct_later(spark):

@@ -121,48 +121,6 @@ def test_popular_places_stream_matches_landing_semantics(spark, tmp_path):
     assert got == want and len(want) > 0
 
 
-def test_ingest_stream_writes_table_and_rejects_once(spark, tmp_path):
-    from eventide.sources import topic as topic_mod
-
-    landing, table, rejects, ckpt = (str(tmp_path / p) for p in ("landing", "table", "rejects", "ckpt"))
-    good = "1,START,2024-03-04 00:00:10,1970-01-01 00:00:00,-73.9,40.7,-73.9,40.8,2,7,7"
-    # Made-up landed messages: valid lines, a malformed line, a null value and a redelivery.
-    first = [("taxi-rides", 0, 0, None, good, ts(1)), ("taxi-rides", 0, 1, None, "2,START,bad", ts(2)),
-             ("taxi-rides", 0, 0, None, good, ts(3)), ("tweets", 0, 0, None, "{}", ts(3))]
-    second = [("taxi-rides", 1, 0, None, None, ts(5)),
-              ("taxi-rides", 1, 1, None, good.replace("1,START", "3,END", 1), ts(6))]
-    spark.createDataFrame(first, jobs.TOPIC_SCHEMA).coalesce(1).write.parquet(landing + "/a")
-    def run():
-        jobs.ingest_topic_stream(
-            jobs.parquet_stream(spark, landing + "/*", jobs.TOPIC_SCHEMA), "taxi-rides", topic_mod.decode_rides,
-            topic_mod.RIDE_OUTPUT, table, rejects, ckpt,
-        ).awaitTermination()
-
-    run()
-    spark.createDataFrame(second, jobs.TOPIC_SCHEMA).coalesce(1).write.parquet(landing + "/b")
-    run()
-    typed = spark.read.parquet(table)
-    assert sorted((r.partition, r.offset) for r in typed.collect()) == [(0, 0), (1, 1)]
-    assert sorted((r.partition, r.offset) for r in spark.read.parquet(rejects).collect()) == [(0, 1), (1, 0)]
-
-
-def test_latest_event_upserts_match_batch(spark, tmp_path):
-    data = _rides(spark)
-    landing, table, ckpt = (str(tmp_path / p) for p in ("landing", "table", "ckpt"))
-    _land(data, landing, 4, range(0, 2))
-    def run():
-        jobs.upsert_latest_events(
-            jobs.latest_event_updates(jobs.parquet_stream(spark, landing + "/*", jobs.RIDE_SCHEMA)), table, ckpt
-        ).awaitTermination()
-
-    run()
-    _land(data, landing, 4, range(2, 4))
-    run()
-    got = sorted(jobs.read_latest_snapshot(spark, table).collect())
-    want = sorted(rides.latest_events(data).collect())
-    assert got == want
-
-
 FARE_SCHEMA = (
     "ride_id long, taxi_id long, driver_id long, start_time timestamp, payment_type string, tip decimal(12,2), "
     "tolls decimal(12,2), total_fare decimal(12,2), arrived_at timestamp"

@@ -49,7 +49,7 @@ def test_documents_points_and_ride_lines(spark, data_root, tmp_path):
     landed = spark.read.text(str(tmp_path / "topic")).select(
         F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"), "value",
         F.lit(None).cast("timestamp").alias("landed_at"))
-    decoded = topic.decode_rides(landed)
+    decoded = topic.decode_rides(landed, count_optional=True)
     assert decoded.filter(F.col("problem").isNotNull()).count() == 0
     assert decoded.count() == city.count()
 
