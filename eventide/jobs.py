@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import cabs, cars, dispatch, exports, fares, feeds, graph, mail, places, ride_fares, rides, sensors, trades
+from eventide.plans import cabs, cars, continuous, dispatch, exports, fares, feeds, graph, mail, places, ride_fares, rides, sensors, trades
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (fares, rides, ride_fares, places, dispatch, sensors, cars, trades, cabs, mail, graph, feeds, exports)
+_MODULES = (fares, rides, ride_fares, places, dispatch, sensors, cars, trades, cabs, mail, graph, feeds, exports, continuous)
 _HELPERS = {
     "rides_of", "readings_of", "events_of", "trades_of", "versions_of", "mails_of", "decoded_rides", "decoded_fares",
     "decoded_car_events", "decoded_tweets", "decoded_invoices", "speed_minima",

@@ -30,8 +30,11 @@ def summarize(grouped_rows: DataFrame, keys: list[str]) -> DataFrame:
         F.max(F.coalesce(F.col("speed"), F.lit(0.0))).cast("int").alias("max_speed"),
         F.stddev_pop(F.col("throttle").cast("double")).alias("erraticness"),
     )
-    label = F.when(F.col("erraticness") < 2.5, "calm").when(F.col("erraticness") < 5, "busy").otherwise("crazy")
-    return out.withColumn("label", label).select(*SUMMARY_COLUMNS)
+    return out.withColumn("label", driving_style("erraticness")).select(*SUMMARY_COLUMNS)
+
+
+def driving_style(erraticness: str) -> Column:
+    return F.when(F.col(erraticness) < 2.5, "calm").when(F.col(erraticness) < 5, "busy").otherwise("crazy")
 
 
 def sessions(events: DataFrame, gap_seconds: int = 15, target_rows: int = TARGET_ROWS) -> DataFrame:

@@ -11,6 +11,8 @@ from eventide.sources.delimited import write_delimited
 from eventide.sources.tables import read_table
 
 DAMPING = 0.85
+# Edges of one source that are kept together; a source with more spreads over as many blocks as it needs.
+BLOCK_EDGES = 200_000
 
 
 def transition_probabilities(edges: DataFrame) -> DataFrame:
@@ -32,13 +34,15 @@ def transition_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return transition_probabilities(read_table(spark, data_dir, "link_weights"))
 
 
-def pagerank(edges: DataFrame, iterations: int = 10, damping: float = DAMPING, checkpoint_every: int = 4) -> DataFrame:
+def pagerank(edges: DataFrame, iterations: int = 10, damping: float = DAMPING, checkpoint_every: int = 4,
+             block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Damped rank propagation along normalised edge weights, every rank starting at 1.0.
 
     ``r'(v) = (1 - d)/N + d * (sum_u r(u) p(u, v) + D/N)`` where ``D`` is the
     rank held by vertices without positive outgoing weight, spread evenly.
-    The edge table is hash-partitioned by source once and kept, so each step
-    only moves the rank table: ranks join the edges on the source, and the
+    The edge table is hash-partitioned by source and block once and kept, so
+    each step only moves the rank table: a rank goes to each block of its
+    source's edges, of which only a source with many edges has several, and the
     contributions plus one zero row per vertex are summed per destination (a
     partial aggregation, so a hub destination is cheap). Lineage is cut with a
     reliable checkpoint in the session's checkpoint folder.
@@ -46,32 +50,36 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = DAMPING, c
     spark = edges.sparkSession
     ensure_context_checkpoint(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    weighed = transition_probabilities(edges).filter(F.col("p").isNotNull() & (F.col("p") > 0))
+    out_blocks = weighed.groupBy("src").agg(F.ceil(F.count("*") / block_edges).cast("int").alias("blocks"))
     probs = (
-        transition_probabilities(edges)
-        .filter(F.col("p").isNotNull() & (F.col("p") > 0))
-        .repartition(parts, "src")
+        weighed.join(out_blocks, "src")
+        .select("src", "dst", "p", F.pmod(F.xxhash64("dst"), F.col("blocks")).cast("int").alias("block"))
+        .repartition(parts, "src", "block")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     ids = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
-    has_out = probs.select(F.col("src").alias("id")).distinct().withColumn("__has_out", F.lit(True))
+    # A vertex without outgoing weight has no block.
     vertices = (
-        ids.join(has_out, "id", "left")
-        .select("id", F.coalesce("__has_out", F.lit(False)).alias("has_out"))
+        ids.join(out_blocks.withColumnRenamed("src", "id"), "id", "left")
+        .select("id", F.coalesce("blocks", F.lit(0)).alias("blocks"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     n = vertices.count()
-    base = vertices.select("id", "has_out", F.lit(0.0).alias("c"))
-    ranks = vertices.select("id", "has_out", F.lit(1.0).alias("rank"))
+    base = vertices.select("id", "blocks", F.lit(0.0).alias("c"))
+    ranks = vertices.select("id", "blocks", F.lit(1.0).alias("rank"))
     kept = []
     for step in range(1, iterations + 1):
         # Rank held by vertices without outgoing weight: one number per step.
-        dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-        flows = probs.join(ranks.select(F.col("id").alias("src"), "rank"), "src").select(
-            F.col("dst").alias("id"), F.lit(None).cast("boolean").alias("has_out"), (F.col("rank") * F.col("p")).alias("c")
+        dangling = ranks.filter("blocks = 0").agg(F.sum("rank")).first()[0] or 0.0
+        sent = ranks.filter("blocks > 0").select(
+            F.col("id").alias("src"), "rank", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+        flows = probs.join(sent, ["src", "block"]).select(
+            F.col("dst").alias("id"), F.lit(None).cast("int").alias("blocks"), (F.col("rank") * F.col("p")).alias("c")
         )
-        summed = base.unionByName(flows).groupBy("id").agg(F.sum("c").alias("__in"), F.max("has_out").alias("has_out"))
+        summed = base.unionByName(flows).groupBy("id").agg(F.sum("c").alias("__in"), F.max("blocks").alias("blocks"))
         ranks = summed.select(
-            "id", "has_out",
+            "id", "blocks",
             (F.lit((1 - damping) / n) + F.lit(damping) * (F.col("__in") + F.lit(dangling / n))).alias("rank"),
         )
         if step == iterations:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import shortest_text
+from eventide.operators import loops
 from eventide.operators.chains import greedy_chain
 from eventide.operators.joins import interval_join
 from eventide.operators.scan import prefix_scan, spread_time
@@ -188,9 +189,8 @@ def iterate_until(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter(F.col("temperature").isNotNull())
         .select("sensor_id", "ts", (F.floor("temperature") % 11).cast("long").alias("v"))
     )
-    # One is added per step, so the number of steps is known from the start value.
-    steps = F.greatest(F.lit(10) - F.col("v"), F.lit(0))
-    return start.select("sensor_id", "ts", (F.col("v") + steps).alias("final_value"), steps.cast("int").alias("steps"))
+    final = loops.iterate_until(start, "v", lambda v: v + 1, lambda v: v >= 10)
+    return final.select("sensor_id", "ts", F.col("v").alias("final_value"), F.col("steps").cast("int").alias("steps"))
 
 
 def timeseries_points(readings: DataFrame, measurement: str = "temperature", field: str = "value") -> DataFrame:

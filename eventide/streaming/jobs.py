@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions import geo
-from eventide.plans.places import WINDOW_SIZE, WINDOW_SLIDE
 from eventide.sources import topic
 
 RIDE_SCHEMA = T.StructType([
@@ -102,30 +101,6 @@ def long_ride_alerts_stream(rides: DataFrame, limit_minutes: int = 120, delay: s
     return joined.filter(F.col("e_ride_id").isNull()).select("ride_id", "taxi_id", "driver_id", "start_time")
 
 
-def popular_places_from_topic(messages: DataFrame, delay: str = "60 seconds", threshold: int = 20) -> DataFrame:
-    """Popular places computed continuously from ride lines on the topic.
-
-    Redeliveries of one ``(partition, offset)`` are dropped within the
-    watermark, rows behind the watermark are ignored, and each window is
-    written once after it closes (append mode).
-    """
-    rides = topic.decode_rides(messages.filter(F.col("topic") == "taxi-rides")).filter(F.col("problem").isNull())
-    events = (
-        rides.withWatermark("event_time", delay)
-        .dropDuplicatesWithinWatermark(["partition", "offset"])
-        .filter(geo.ride_in_city())
-        .select("is_start", "event_time", geo.event_cell().alias("cell"))
-    )
-    counted = (
-        events.groupBy("cell", "is_start", F.window("event_time", WINDOW_SIZE, WINDOW_SLIDE).alias("w"))
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    return counted.filter(F.col("cnt") >= threshold).select(
-        geo.cell_center_lon("cell").alias("lon"), geo.cell_center_lat("cell").alias("lat"),
-        F.col("w.end").alias("window_end"), "is_start", "cnt",
-    )
-
-
 def start_file_sink(df: DataFrame, sink_path: str, checkpoint_path: str, fmt: str = "parquet",
                     available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Append a stream to files; the checkpoint makes restarts resume and the sink exactly once."""

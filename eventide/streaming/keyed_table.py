@@ -10,25 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.dedupe import first_per_key
+from eventide.sources.tables import stored_table
 
 BUCKETS = 64
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
 def _sides(stored: DataFrame) -> DataFrame:
     """The side in use of each bucket, from the version column alone."""
     newest = F.max(F.struct("version", "side"))
@@ -37,7 +28,7 @@ def _sides(stored: DataFrame) -> DataFrame:
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The rows in use, or None if nothing was written yet."""
-    stored = _stored(spark, path)
+    stored = stored_table(spark, path)
     if stored is None:
         return None
     return stored.join(_sides(stored), ["bucket", "side", "version"]).drop("bucket", "side", "version")
@@ -52,7 +43,7 @@ def upsert(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[Col
     spark = batch.sparkSession
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     rows = first_per_key(batch, keys, order, batch.columns, largest=True).select(*batch.columns).withColumn("bucket", bucket)
-    stored, used = _stored(spark, path), {}
+    stored, used = stored_table(spark, path), {}
     # At most as many rows as the table has buckets come to the driver here.
     touched = [r[0] for r in rows.select("bucket").distinct().collect()]
     if stored is not None:

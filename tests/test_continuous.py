@@ -7,9 +7,10 @@ import random
 import numpy as np
 import pytest
 
-from eventide.plans import continuous, rides
+from eventide.plans import continuous, places, rides
 from eventide.sources import topic
-from eventide.streaming import enrichment, forecasts, ingest, jobs, keyed_table
+from eventide.sources.tables import read_table
+from eventide.streaming import alarms, driving_log, enrichment, forecasts, ingest, jobs, keyed_table, watermarks
 from eventide.streaming.replay import finish
 from tests.oracle import assert_same, duck, rows_of_spark
 
@@ -20,6 +21,7 @@ CASES = [
     (continuous.latest_event_per_taxi_stream, continuous.LATEST_EVENT_PER_TAXI_STREAM_SQL),
     (continuous.enrich_trades_stream, continuous.ENRICH_TRADES_STREAM_SQL),
     (continuous.travel_time_forecast_stream, continuous.TRAVEL_TIME_FORECAST_STREAM_SQL),
+    (continuous.driving_log_stream, continuous.DRIVING_LOG_STREAM_SQL),
 ]
 
 
@@ -155,3 +157,73 @@ def test_forecasts_go_on_after_a_restart(spark, tmp_path):
         results.append(sorted((r.ride_id, r.predicted, r.actual) for r in forecasts.forecasts(spark, base + "/out").collect()))
     # Ride 3 starts in the instant in which ride 2's end arrives, so it knows of one ride only.
     assert results[0] == results[1] == [(3, -1, None), (4, 15, 40.0), (5, 23, None), (6, -1, None)]
+
+
+def test_places_are_counted_as_they_land(spark, data_root):
+    path = os.path.join(data_root, "odd")
+    want = rows_of_spark(places.places_as_streamed(read_table(spark, path, "topic_messages"), threshold=1))
+    assert rows_of_spark(continuous.popular_places_stream(spark, path, threshold=1)) == want and want
+
+
+def _cut_runs(spark, folder, rows, schema, parts, start):
+    """Feed rows in parts, a restart between any two, and return the folder written."""
+    kind = spark.createDataFrame([], schema).schema
+    for part in parts:
+        spark.createDataFrame([rows[i] for i in part], schema).write.mode("append").parquet(folder + "/in")
+        jobs.run_until_done(start(_follow(spark, folder + "/in", kind)), folder + "/out", folder + "/checkpoint")
+    return folder + "/out"
+
+
+def test_windows_closed_on_landing_are_left_out(spark, tmp_path):
+    schema = "is_start boolean, event_time timestamp, landed_at timestamp, start_lon float, start_lat float, end_lon float, end_lat float"
+    place = (-73.98, 40.75, -73.97, 40.76)
+    batches = [[(True, ts(0), ts(10), *place), (True, ts(2000), ts(20), *place)], [(True, ts(1), ts(20), *place), (True, ts(2), ts(21), *place)]]
+    for batch in batches:
+        spark.createDataFrame(batch, schema).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = _follow(spark, str(tmp_path / "in"), spark.createDataFrame([], schema).schema)
+        finish(watermarks.count_places(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint")))
+    # The event of second 1 landed in the instant of the newest event and didn't meet its watermark; that of second 2 did.
+    closed = watermarks.closed_places(spark, str(tmp_path / "out"), threshold=1)
+    assert sorted((r.window_end, r.cnt) for r in closed.collect()) == [(ts(300), 2), (ts(600), 2), (ts(900), 2)]
+    assert watermarks.closed_places(spark, str(tmp_path / "out"), threshold=1, finished=True).count() == 6
+
+
+def test_late_events_join_and_split_log_entries(spark, tmp_path):
+    schema = "car_id string, event_id string, ts timestamp, speed float, throttle float"
+    # Around a full hour: moving, a stop and a reading between two sessions come last.
+    rows = [("c", f"e{i}", ts(3580 + i * 10), 50.0 + i, float(i)) for i in range(5)]
+    rows += [("c", "f0", ts(3650), 40.0, 1.0), ("c", "stop", ts(3601), 0.0, 1.0), ("c", "link", ts(3635), 41.0, 1.0), ("c", "end", ts(3651), None, 1.0)]
+    out = _cut_runs(spark, str(tmp_path), rows, schema, [range(6), [6, 7, 0], [8]], driving_log.pieces)
+    got = sorted((r.kind, r.first_event, r.length, r.max_speed) for r in driving_log.entries(spark, out).collect())
+    assert got == [("segment", "e0", 3, 52), ("segment", "e3", 4, 54), ("session", "e0", 9, 54)]
+
+
+def test_alarms_equal_a_plain_watch_of_all_readings(spark, tmp_path):
+    pick = random.Random(2)
+    times = sorted(pick.sample(range(0, 3 * 3600 * 1000, 100), 1500))
+    rows = [(f"s{i % 2}", ts(t / 1000), pick.choice([None, float("nan"), 1.0, 1.5, 2.0, 2.0 + i / 100]), T0) for i, t in enumerate(times)]
+    # A slow rise over the full hour, whose alarms depend on the hour before.
+    rows += [("slow", ts(3590 + i * 0.4), 1.0 + i, T0) for i in range(60)]
+    order = list(range(len(rows)))
+    pick.shuffle(order)
+    schema = "sensor_id string, ts timestamp, temperature double, arrived_at timestamp"
+    out = _cut_runs(spark, str(tmp_path), rows, schema, [order[:500], order[500:900], order[800:]], alarms.watch_sensors)
+    want = []
+    for sensor in ("s0", "s1", "slow"):
+        readings = sorted(((r[1] - T0) // dt.timedelta(microseconds=1), r[2]) for r in rows if r[0] == sensor)
+        want += [("silent", sensor, ts(a[0] / 1e6)) for a, b in zip(readings, [*readings[1:], (1 << 60, 0)]) if b[0] - a[0] > 60_000_000]
+        known = [(t, x) for t, x in readings if x is not None and x == x]
+        i = 1
+        while i < len(known):
+            if known[i][1] <= known[i - 1][1]:
+                i += 1
+                continue
+            start, j = known[i][0], i + 1
+            while j < len(known) and known[j][0] <= start + 1_000_000 and known[j][1] >= known[j - 1][1]:
+                j += 1
+            if j == len(known) or known[j][0] > start + 1_000_000:
+                want.append(("rising", sensor, ts(start / 1e6)))
+            i = j
+    got = alarms.alarms(spark, out)
+    assert sorted((r.kind, r.sensor_id, r.since) for r in got.collect()) == sorted(want)
+    assert alarms.alarms(spark, out, ts(3600)).count() == sum(since + dt.timedelta(seconds=1 if kind == "rising" else 60) <= ts(3600) for kind, _, since in want)

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from eventide.plans import places, rides
+from eventide.plans import rides
 from eventide.streaming import jobs
 
 T0 = dt.datetime(2024, 3, 4, 0, 0, 0)
@@ -90,37 +90,6 @@ def test_line_stream_resumes_without_rereading(spark, tmp_path):
     assert out.select("sensor_id", "ts").distinct().count() == 60
 
 
-def test_popular_places_stream_matches_landing_semantics(spark, tmp_path):
-    msgs = []
-    offset = 0
-    # Made-up ride lines landing one instant per file; a few land after their window closed.
-    for minute in range(0, 60, 2):
-        landed = ts(minute * 60 + 30)
-        batch = []
-        for j in range(3):
-            event = ts(minute * 60 + j) if (minute % 14) else ts(minute * 60 - 1200 + j)
-            line = f"{offset},START,{event:%Y-%m-%d %H:%M:%S},1970-01-01 00:00:00,-73.98,40.75,-73.97,40.76,1,7,7"
-            batch.append(("taxi-rides", 0, offset, None, line, landed))
-            offset += 1
-        batch.append(batch[0])  # a redelivery of the same offset
-        msgs.append(batch)
-    far = dt.datetime(2100, 1, 1)
-    msgs.append([("taxi-rides", 0, offset, None,
-                  f"{offset},START,{far:%Y-%m-%d %H:%M:%S},1970-01-01 00:00:00,-73.98,40.75,-73.97,40.76,1,7,7", far)])
-    landing, sink, ckpt = (str(tmp_path / p) for p in ("landing", "sink", "ckpt"))
-    os.makedirs(landing)
-    for i, batch in enumerate(msgs):
-        spark.createDataFrame(batch, jobs.TOPIC_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"p{i:03d}"))
-    stream = jobs.popular_places_from_topic(
-        jobs.parquet_stream(spark, os.path.join(landing, "*"), jobs.TOPIC_SCHEMA), threshold=2
-    )
-    jobs.run_until_done(stream, sink, ckpt)
-    got = sorted(spark.read.parquet(sink).collect())
-    all_msgs = spark.createDataFrame([m for b in msgs[:-1] for m in b], jobs.TOPIC_SCHEMA)
-    want = sorted(places.places_as_streamed(all_msgs, threshold=2).collect())
-    assert got == want and len(want) > 0
-
-
 FARE_SCHEMA = (
     "ride_id long, taxi_id long, driver_id long, start_time timestamp, payment_type string, tip decimal(12,2), "
     "tolls decimal(12,2), total_fare decimal(12,2), arrived_at timestamp"
