@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans import dispatch, rides
@@ -46,10 +47,10 @@ def _f32(x):
 def test_standing_query_against_brute_force(spark):
     rows = _feed()
     df = spark.createDataFrame(rows, SCHEMA)
-    preds = [("is_start AND passenger_cnt >= 3", lambda e: e["is_start"] and e["pax"] >= 3),
-             ("taxi_id % 2 = 1", lambda e: e["taxi"] % 2 == 1)]
+    preds = [([("is_start", None, 1.0, None), ("passenger_cnt", None, 3.0, None)], lambda e: e["is_start"] and e["pax"] >= 3),
+             ([("taxi_id", 2, 1.0, 2.0)], lambda e: e["taxi"] % 2 == 1)]
     queries = [(100 + i, ts(t), preds[i % 2][0]) for i, t in enumerate((5_000, 12_000, 12_500, 30_000))]
-    qdf = spark.createDataFrame(queries, "query_id long, query_ts timestamp, predicate string")
+    qdf = spark.createDataFrame(queries, f"query_id long, query_ts timestamp, predicate {dispatch.PREDICATE}")
     got = sorted(
         (r.kind, r.query_id, r.ride_id, r.is_start)
         for r in dispatch.apply_standing_queries(df, qdf, bucket_seconds=3600).collect()
@@ -62,8 +63,8 @@ def test_standing_query_against_brute_force(spark):
     evs = list(events.values())
     want = []
     last_t = max(e["t"] for e in evs)
-    for i, (qid, qts, text) in enumerate(queries):
-        fn = dict(preds)[text]
+    for i, (qid, qts, _) in enumerate(queries):
+        fn = preds[i % 2][1]
         until = queries[i + 1][1] if i + 1 < len(queries) else last_t + dt.timedelta(microseconds=1)
         want.append(("QUERY", qid, None, None))
         for taxi in {e["taxi"] for e in evs}:
@@ -78,7 +79,16 @@ def test_standing_query_against_brute_force(spark):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-import pytest
+def test_ten_thousand_different_predicates(spark):
+    df = spark.createDataFrame(_feed(n=60), SCHEMA)
+    # One query every four seconds, each for another taxi; there are taxis 1 to 4 only. The last one asks for an unknown field.
+    queries = spark.range(10_000).select(
+        F.col("id").alias("query_id"), F.timestamp_seconds(F.lit(int(T0.replace(tzinfo=dt.timezone.utc).timestamp())) + F.col("id") * 4).alias("query_ts"),
+        F.array(F.struct(F.when(F.col("id") < 9999, "taxi_id").otherwise("colour").alias("field"), F.lit(None).cast("long").alias("modulo"),
+                         F.col("id").cast("double").alias("low"), (F.col("id") + 1).cast("double").alias("high"))).alias("predicate"))
+    got = dispatch.apply_standing_queries(df, queries)
+    assert got.where("kind = 'QUERY'").count() == 10_000
+    assert got.where("kind != 'QUERY' and taxi_id != query_id").count() == 0
 
 
 @pytest.mark.parametrize("ttl_hours", [1, 8])
