@@ -116,17 +116,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least: int = 1, key: str
     firsts = written(lines.groupBy(*same).agg(F.min(F.struct("id", "line", "bits", "prefix", "places")).alias("first")).select(
         *same, "first.*"), "first-lines")
     # A set of few words is similar to none but its equals, which are grouped already.
-    words = written(firsts.where(percent * (F.col("n") + 1) <= 100 * F.col("n")).select(at.alias("at"), "n", F.explode(F.arrays_zip("prefix", "places")).alias("w")).select(
-        "at", "n", F.col("w.prefix").alias("word"), F.col("w.places").alias("place")), "prefixes")
+    words = written(firsts.where(percent * (F.col("n") + 1) <= 100 * F.col("n")).select(at.alias("at"), "n", "bits", F.explode(F.arrays_zip("prefix", "places")).alias("w")).select(
+        "at", "n", "bits", F.col("w.prefix").alias("word"), F.col("w.places").alias("place")), "prefixes")
     x, y = words.alias("x"), words.alias("y")
     needed = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent))
-    met = x.join(y, F.col("x.word") == F.col("y.word")).where(
+    # Bitmaps are compared where the words meet, so that pairs of unlike lines are never shuffled.
+    apart, most = F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))), F.col("x.n") + F.col("y.n") - 2 * needed
+    pairs = written(x.join(y, F.col("x.word") == F.col("y.word")).where(
         (F.col("x.at") < F.col("y.at")) & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-        & (F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) >= needed)
-    ).select(F.col("x.at").alias("at"), F.col("y.at").alias("at2"), (F.col("x.n") + F.col("y.n") - 2 * needed).alias("most")).distinct()
-    bits = firsts.select(at.alias("at"), "bits")
-    pairs = written(met.join(bits, "at").join(bits.toDF("at2", "bits2"), "at2").withColumn(
-        "apart", F.bit_count(F.col("bits").bitwiseXOR(F.col("bits2")))).where("apart <= most").select("at", "at2", "apart"), "line-pairs")
+        & (F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) >= needed) & (apart <= most)
+    ).select(F.col("x.at").alias("at"), F.col("y.at").alias("at2"), apart.alias("apart")).distinct(), "line-pairs")
     sets = written(_full(rows, pairs.select(F.explode(F.array("at", "at2")).alias("at")).select("at.*").distinct(), counts).select(
         at.alias("at"), "words"), "line-sets")
 
