@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from eventide.llm.tables import slices
 from eventide.llm.tokens import BYTE_CHARACTERS, Encoder, pieces
 
+# Pairs of tokens known to stay apart or not, beyond which a worker begins anew: some 60 MB.
+KNOWN_PAIRS = 400_000
+
 _workers: dict[int, PrefixEncoder] = {}
 
 
@@ -69,7 +72,10 @@ class PrefixTrie:
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Each distinct word with its token ids."""
-        endings, apart = self.endings, self.apart
+        endings = self.endings
+        if len(self.apart) > KNOWN_PAIRS:
+            self.apart.clear()
+        apart = self.apart
         last: list[int] = []
         before = ""
         for word in sorted(set(words)):
@@ -108,9 +114,6 @@ class PrefixEncoder(Encoder):
         self.new: dict[str, list[int]] = {}
         self.trie = PrefixTrie(json.loads(vocabulary)["model"])
         super().__init__(vocabulary, "<u4", self._from_trie)
-        plain = {chr(c): b for b, c in BYTE_CHARACTERS.items()}
-        self.text = {i: bytes(plain.get(c, ord(c) & 0xFF) for c in t) for t, i in self.trie.ids.items()}
-        self.text |= {i: t.content.encode() for i, t in self.library.get_added_tokens_decoder().items()}
 
     def _from_trie(self, word: str) -> list[int]:
         return self.new[word] if word in self.new else next(self.trie.encode([word]))[1]
@@ -126,8 +129,13 @@ class PrefixEncoder(Encoder):
         self.new = dict(self.trie.encode(w.encode().decode("latin-1").translate(BYTE_CHARACTERS) for w in words))
         return [self.encode(text) for text in texts]
 
-    def decode(self, ids: bytes | None) -> str:
-        return b"".join(map(self.text.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())).decode("utf-8", "replace")
+
+def token_bytes(vocabulary: str) -> dict[int, bytes]:
+    """The bytes that each token id stands for: all that decoding needs."""
+    file = json.loads(vocabulary)
+    plain = {chr(c): b for b, c in BYTE_CHARACTERS.items()}
+    return {i: bytes(plain.get(c, ord(c) & 0xFF) for c in t) for t, i in file["model"]["vocab"].items()} | {
+        t["id"]: t["content"].encode() for t in file.get("added_tokens", [])}
 
 
 def _worker(vocabulary: str) -> PrefixEncoder:
@@ -161,9 +169,10 @@ def decode(encoded: DataFrame, vocabulary: str, key: str = "doc_id", ids: str =
     rows = encoded.select(F.col(key).alias("key"), F.col(ids).alias("ids"))
 
     def run(batches):
-        encoder = _worker(vocabulary)
+        known = token_bytes(vocabulary)
         for part in slices(batches, "ids"):
-            texts = [encoder.decode(x) for x in part.column("ids").to_pylist()]
+            texts = [b"".join(map(known.__getitem__, np.frombuffer(x or b"", "<u4").tolist())).decode("utf-8", "replace")
+                     for x in part.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["key", "ids", "text"])
 
     kind = rows.schema["key"].dataType.simpleString()
