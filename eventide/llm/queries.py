@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import bpe, caps, compression, languages, lines, minhash, packing, pages, quality, search, shards, toxicity
+from eventide.llm.tables import written
 from eventide.llm.tokens import vocabulary
 from eventide.session import scratch_path
 from eventide.sources.tables import read_table
@@ -51,7 +52,9 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     words = vocabulary("byte_bpe_50k.json")
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), words), words).select(
+    # Written in between, so that a core has one Python worker at a time and not one for each direction.
+    ids = written(bpe.encode(read_table(spark, data_dir, "documents"), words), "token-ids")
+    return bpe.decode(ids, words).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
