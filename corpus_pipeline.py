@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import languages, lines, minhash, quality, queries
-from eventide.llm.tables import written
+from eventide.session import written
 from eventide.sources.tables import read_table
 
 

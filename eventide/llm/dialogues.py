@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import written
+from eventide.session import written
 
 # A piece holds at most 2 ** PIECE_BITS turns.
 PIECE_BITS = 16

@@ -29,3 +29,13 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf_dir(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture
+def shuffle_files(spark):
+    """Names of the shuffle files that the session holds on disk at the time of the call."""
+    def names():
+        files = spark._jsparkSession.sparkContext().env().blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n")
+        return {os.path.basename(f) for f in files if os.path.basename(f).startswith("shuffle_")}
+
+    return names
