@@ -48,6 +48,16 @@ def test_copies_of_short_lines_go(spark):
     assert {r.doc_id: r.text for r in found} == {1: "Home\n\nread more\nmore", 2: "\nread less\n "} == plain(docs)
 
 
+def test_similar_lines_leave_no_shuffle_files_of_their_joins(spark, shuffle_files):
+    # Made up for the test: lines of twelve words that differ in one.
+    docs = spark.createDataFrame([(i, f"one two three four five six seven eight nine ten eleven {i}") for i in range(20)], "doc_id long, text string")
+    before = shuffle_files()
+    left = lines.without_repeated_lines(docs)
+    # Only the word counts, a table of fixed size, may still be there.
+    assert len({name.split("_")[1] for name in shuffle_files() - before}) <= 1
+    assert left.where("removed_lines = 0").count() == 1
+
+
 def test_pipeline_packs_what_the_stages_leave(spark, data_root):
     table, counts = f"{data_root}/sf0.001", []
     docs = spark.read.parquet(f"{table}/documents.parquet")
