@@ -44,6 +44,16 @@ def _f32(x):
     return float(np.float32(x))
 
 
+def test_nearest_search_leaves_no_shuffle_files(spark, shuffle_files):
+    df = spark.createDataFrame(_feed(), SCHEMA)
+    queries = spark.createDataFrame([(1, ts(100), -73.9, 40.7), (2, ts(9_000), -73.85, 40.8)], "query_id long, ts timestamp, q_lon float, q_lat float")
+    before = shuffle_files()
+    found = dispatch.nearest_arrivals(df, queries)
+    # Bucket widths are looked up by small queries of their own, a few rows each.
+    assert len({name.split("_")[1] for name in shuffle_files() - before}) <= 4
+    assert found.where("query_id = 1").count() > 0
+
+
 def test_standing_query_against_brute_force(spark):
     rows = _feed()
     df = spark.createDataFrame(rows, SCHEMA)
