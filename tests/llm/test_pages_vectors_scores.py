@@ -15,6 +15,22 @@ def test_article_without_furniture(spark):
     assert {r.page_id: r.text for r in found} == {1: "A & B\none two x\nthree", 2: "", 3: "", 4: "plain < text"}
 
 
+def test_template_of_a_host_chooses_the_text(spark):
+    # Made up for the test: six pages of each host, the first with articles, the second without any such element.
+    rows = [(i, f"http://a/{i}", f"<nav>menu</nav><article><h1>Title {i}</h1><p>Read in five minutes</p><p class='market-share'>Text {i} of the article</p></article>"
+             f"<div class=extra>and {i}</div>") for i in range(6)]
+    rows += [(i, f"http://b/{i}", f"<div class=top>on {i}</div><div class=story><h2>Title {i}</h2><em>Thanks for reading</em><p>Text {i} of a longer story</div>"
+              f"<div class=end>{i} x</div>") for i in range(6, 12)]
+    found = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i}\nText {i} of the article" if i < 6 else f"Title {i}\nText {i} of a longer story" for i in range(12)}
+
+
+def test_names_inside_an_article_hide_whole_names_only(spark):
+    page = ("<article><header class='entry-header'><h1>Head</h1></header><p id='notice-period'>one<p class=related-work>two<p class='x share'>button"
+            "<p>three <span class=share>tweet</span> four</p><p class=notice>cookies</p></article>")
+    assert pages.page_text(page, set(), None) == "Head\none\ntwo\nthree\nfour"
+
+
 def test_close_vectors_with_odd_rows(spark):
     a, b = [1.0] * 8, [1.0] * 7 + [0.9]
     rows = [(1, a, 1), (2, a, 1), (3, b, 1), (4, a, 2), (5, None, 1), (6, [0.0] * 8, 1), (7, a, None), (8, [float("nan")] * 8, 1), (9, [-1.0] * 8, 1)]
