@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 from eventide.llm import caps, compression, pages
 from pyspark.sql import functions as F
 
@@ -39,6 +40,35 @@ def test_close_vectors_with_odd_rows(spark):
         1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4), 5: (0, 5), 6: (0, 6), 7: (0, 7), 8: (0, 8), 9: (0, 9)}
 
 
+def test_filters_stay_small_and_find_close_vectors():
+    # Made up for the test: random vectors, and partners at a cosine of 0.95.
+    rng = np.random.default_rng(3)
+    x, z = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.normal(size=(2, 2000, 64)))
+    z -= (z * x).sum(axis=1, keepdims=True) * x
+    y = 0.95 * x + math.sqrt(1 - 0.95 ** 2) * z / np.linalg.norm(z, axis=1, keepdims=True)
+    for rows in (1000, 100_000):
+        one, two = caps.filters(x, rows), caps.filters(y, rows)
+        assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(one, two)]) > 0.998
+        held = np.unique(one, return_counts=True)[1]
+        # Pairs to compare among ``rows`` vectors, for each of them.
+        assert (held * (held - 1)).sum() / len(x) ** 2 * rows < 400
+    apart = np.bitwise_count((caps.signs(x) ^ caps.signs(y)).view(np.uint64))
+    assert apart.max() <= caps.most_apart(0.95) < 30
+
+
+def test_close_vectors_equal_those_of_all_pairs(spark):
+    # Made up for the test: 60 groups of vectors around a centre each, in two labels.
+    rng = np.random.default_rng(4)
+    vectors = (np.repeat(rng.normal(size=(60, 32)), 10, axis=0) + 0.22 * rng.normal(size=(600, 32))).astype(np.float32).astype(float)
+    label = np.arange(600) % 2
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93) & (label[:, None] == label) & ~np.eye(600, dtype=bool)
+    rows = [(i, v.tolist(), int(k)) for i, (v, k) in enumerate(zip(vectors, label))]
+    found = {r.vec_id: r.n_links for r in caps.close_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
+    links = linked.sum(axis=1)
+    assert all(found[i] <= links[i] for i in range(600)) and sum(found.values()) >= 0.99 * links.sum() > 1000
+
+
 def test_token_counts_and_byte_probabilities(spark):
     rows = [(1, "a b a"), (2, "B c"), (3, None)]
     found = {r.doc_id: r for r in compression.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 1).collect()}
