@@ -1,6 +1,7 @@
 """Language, quality, tokenization, shards and packing against plain Python versions, odd rows included."""
 
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -51,6 +52,19 @@ def test_shards_read_back_in_order_and_by_key(spark, odd):
     assert sorted(r.key for r in shards.look_up(spark, path, [3, 5, 99]).collect()) == [3, 3, 5]
 
 
+def test_an_index_takes_little_more_memory_than_its_ids():
+    # Made up for the test: a million ids, most of them frequent ones.
+    rng = np.random.default_rng(1)
+    docs = [rng.zipf(1.3, 500).clip(0, 40_000).astype("<u2") for _ in range(2000)]
+    tracemalloc.start()
+    index = packing.Neighbours(docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 * 1_000_000
+    held = index.doc[index.first[7]:index.first[8]].tolist()
+    assert held == [i for i, d in enumerate(docs) if 7 in d] and index.df[7] == len(held)
+
+
 def test_packing_covers_every_id_once_without_padding(odd):
     pieces = packing.pack(odd.where("doc_id is not null and doc_id != 3"), vocabulary("word_bpe_49k.json"), 1, window=64).collect()
     texts = {r.doc_id: r.text for r in odd.collect()}
