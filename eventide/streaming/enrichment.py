@@ -5,8 +5,9 @@ the one valid at the trade's time. When a version lands later that fits an earli
 written again as a further revision. There is no time limit for that. :func:`current` gives each trade as it
 stands.
 
-State is kept by customer. A customer's trades are kept in blocks of an hour of trade time, and only blocks that a
-batch touches are loaded. Trades of one customer are dealt over ``SHARES`` keys, each of which gets all of the
+State is kept by share. A share holds many customers, which are matched together, since a call of the state costs far
+more than the few rows that a batch has for one customer. Its trades are kept in blocks of a day of trade time, and only
+blocks that a batch touches are loaded. Trades of one customer are dealt over ``PARTS`` shares, each of which gets all of the
 customer's versions, so a customer with a large part of all trades isn't one task's work.
 """
 
@@ -14,105 +15,101 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventide.streaming.replay import use_large_state
 
-SHARES = 8
-BLOCK_US = 3600 * 1_000_000
+SHARES = 512
+PARTS = 8
+BLOCK_US = 24 * 3600 * 1_000_000
 
 _OUTPUT = ("trade_id long, revision long, ts_us long, customer_id long, info string, first_us long, first_customer_info string, "
            "version_us long, customer_info string")
+_VERSION = ["customer_id", "ts_us", "arrived_us", "info"]
+_TRADE = ["trade_id", *_VERSION]
 
 
-class Versions:
-    """A customer's versions, in the order of arrival and in that of validity. A missing info comes before all others."""
+def _table(columns: list[str], parts: list[tuple]) -> pd.DataFrame:
+    """Rows kept as one tuple of arrays for each part."""
+    return pd.DataFrame({name: pd.Series([x for part in parts for x in part[i]], dtype=object if name == "info" else "int64")
+                         for i, name in enumerate(columns)})
 
-    def __init__(self, rows: set[tuple]):
-        text = [(ts, arrived, info is not None, info or "") for ts, arrived, info in rows]
-        self.valid = sorted(text)
-        self.arrived = sorted((arrived, ts, known, info) for ts, arrived, known, info in text)
-        self._valid_at = np.array([v[0] for v in self.valid], np.int64)
-        self._arrived_at = np.array([v[0] for v in self.arrived], np.int64)
 
-    def valid_until(self, ts: int) -> int:
-        """Time of the first version after ``ts``."""
-        after = np.searchsorted(self._valid_at, ts, side="right")
-        return int(self._valid_at[after]) if after < len(self._valid_at) else 1 << 62
+def match(trades: pd.DataFrame, versions: pd.DataFrame) -> pd.DataFrame:
+    """Each trade with its customer's version that arrived last before it (``first_``) and the one valid at its time (``valid_``).
 
-    def match(self, ts: np.ndarray, arrived: np.ndarray) -> list[tuple]:
-        """For each trade the time and info of the version that arrived last before it, then of the one valid at its time."""
-        last = np.searchsorted(self._arrived_at, arrived, side="left") - 1
-        valid = np.searchsorted(self._valid_at, ts, side="right") - 1
-        out = []
-        for i, j in zip(last.tolist(), valid.tolist()):
-            _, first_ts, known, info = self.arrived[i] if i >= 0 else (None, None, False, None)
-            version_ts, _, valid_known, valid_info = self.valid[j] if j >= 0 else (None, None, False, None)
-            out.append((first_ts, info if known else None, version_ts, valid_info if valid_known else None))
-        return out
+    Of versions that arrived or became valid at one time the greatest counts; a missing info comes before all others.
+    """
+    versions = versions.assign(known=versions["info"].notna(), text=versions["info"].fillna(""))
+    for name, order, other, exact in (("first", "arrived_us", "ts_us", False), ("valid", "ts_us", "arrived_us", True)):
+        found = versions.sort_values([order, other, "known", "text"])
+        found = found.assign(at=found["ts_us"])[["customer_id", order, "at", "info", "new"]].rename(
+            columns={x: f"{name}_{x}" for x in ("at", "info", "new")})
+        trades = pd.merge_asof(trades.sort_values(order), found, on=order, by="customer_id", allow_exact_matches=exact)
+    return trades
 
 
 class _Enrich(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._versions = handle.getListState("versions", "ts long, arrived long, info string")
-        self._trades = handle.getMapState("trades", "block long", "id array<long>, ts array<long>, arrived array<long>, info array<string>")
+        self._versions = handle.getListState("versions", "customer array<long>, ts array<long>, arrived array<long>, info array<string>")
+        self._trades = handle.getMapState(
+            "trades", "block long", "id array<long>, customer array<long>, ts array<long>, arrived array<long>, info array<string>")
         self._latest = handle.getValueState("latest", "arrived long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        known = {tuple(v) for v in self._versions.get()}
-        versions = Versions(known)
-        for part in rows:
-            part["info"] = part["info"].astype(object).where(part["info"].notna(), None)
-            new = {(v.ts_us, v.arrived_us, v.info) for v in part[~part["is_trade"]].itertuples()} - known
-            out = []
-            if new:
-                known |= new
-                old, versions = versions, Versions(known)
-                self._versions.appendList(list(new))
-                out += self._corrections(key[0], old, versions, new, len(known))
-            trades = part[part["is_trade"]]
-            for block, group in trades.groupby(trades["ts_us"] // BLOCK_US):
-                out += self._first_rows(key[0], int(block), group, versions, len(known))
-            if len(trades):
-                self._latest.update((max(int(trades["arrived_us"].max()), self._last_arrival()),))
-            if out:
-                yield pd.DataFrame(out, columns=[c.split()[0] for c in _OUTPUT.split(", ")], dtype=object)
+        batch = pd.concat(list(rows), ignore_index=True)
+        batch["info"] = batch["info"].astype(object).where(batch["info"].notna(), None)
+        known = _table(_VERSION, list(self._versions.get()))
+        versions = pd.concat([known.assign(new=False), batch.loc[~batch["is_trade"], _VERSION].assign(new=True)], ignore_index=True)
+        versions = versions.drop_duplicates(_VERSION)
+        new = versions[versions["new"]]
+        if len(new):
+            self._versions.appendList([tuple(new[x].tolist() for x in _VERSION)])
+        found = []
+        for stored in self._overtaken(versions) if len(new) else []:
+            again = match(stored, versions)
+            found.append(again[again["first_new"].eq(True) | again["valid_new"].eq(True)])
+        trades = self._unseen(batch.loc[batch["is_trade"], _TRADE])
+        if len(trades):
+            self._latest.update((max(int(trades["arrived_us"].max()), self._last_arrival()),))
+            found.append(match(trades, versions))
+        for part in found:
+            # A trade is written again only if there are more versions than before.
+            yield pd.DataFrame({
+                "trade_id": part["trade_id"], "revision": len(versions), "ts_us": part["ts_us"], "customer_id": part["customer_id"],
+                "info": part["info"], "first_us": part["first_at"].astype("Int64"), "first_customer_info": part["first_info"],
+                "version_us": part["valid_at"].astype("Int64"), "customer_info": part["valid_info"]})
 
     def _last_arrival(self) -> int:
         latest = self._latest.get()
         return latest[0] if latest else -1 << 62
 
-    def _corrections(self, customer, old: Versions, versions: Versions, new: set[tuple], revision: int) -> list[tuple]:
-        """Rows for the known trades that a new version fits better."""
+    def _overtaken(self, versions: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        """Blocks of known trades that a new version may fit better, without the trades of other customers."""
         # A version can suit trades from its own time to that of the next version; if trades overtook it, any trade.
-        spans = [(ts // BLOCK_US, versions.valid_until(ts) // BLOCK_US) for ts, _, _ in new]
-        if min(arrived for _, arrived, _ in new) < self._last_arrival():
-            spans = [(-1 << 62, 1 << 62)]
-        out = []
-        for block in [b for b, in self._trades.keys() if any(first <= b <= last for first, last in spans)]:
-            ids, ts, arrived, infos = self._trades.getValue((block,))
-            times = np.array(ts, np.int64), np.array(arrived, np.int64)
-            for before, after, trade_id, at, info in zip(old.match(*times), versions.match(*times), ids, ts, infos):
-                if before != after:
-                    out.append((trade_id, revision, at, customer, info, *after))
-        return out
-
-    def _first_rows(self, customer, block: int, group: pd.DataFrame, versions: Versions, revision: int) -> list[tuple]:
-        """Rows for trades not seen before, which join their block's."""
-        stored = self._trades.getValue((block,)) if self._trades.containsKey((block,)) else ([], [], [], [])
-        seen = set(stored[0])
-        group = group[~group["trade_id"].isin(seen)].drop_duplicates("trade_id")
-        if not len(group):
-            return []
-        columns = [group[c].tolist() for c in ("trade_id", "ts_us", "arrived_us", "info")]
-        self._trades.updateValue((block,), tuple([*old, *new] for old, new in zip(stored, columns)))
-        ids, ts, arrived, infos = columns
-        found = versions.match(np.array(ts, np.int64), np.array(arrived, np.int64))
-        return [(i, revision, t, customer, info, *match) for i, t, info, match in zip(ids, ts, infos, found)]
+        versions = versions.sort_values("ts_us")
+        until = versions.groupby("customer_id")["ts_us"].shift(-1, fill_value=1 << 62)
+        new = versions["new"]
+        first, last = versions.loc[new, "ts_us"] // BLOCK_US, until[new] // BLOCK_US
+        everywhere = versions.loc[new, "arrived_us"].min() < self._last_arrival()
+        for block in [b for b, in self._trades.keys()]:
+            if everywhere or ((first <= block) & (block <= last)).any():
+                stored = _table(_TRADE, [self._trades.getValue((block,))])
+                yield stored[stored["customer_id"].isin(versions.loc[new, "customer_id"])]
+
+    def _unseen(self, trades: pd.DataFrame) -> pd.DataFrame:
+        """Trades not seen before, which join their block's."""
+        unseen = [trades[:0]]
+        for block, group in trades.drop_duplicates("trade_id").groupby(trades["ts_us"] // BLOCK_US):
+            stored = self._trades.getValue((int(block),)) if self._trades.containsKey((int(block),)) else [[] for _ in _TRADE]
+            group = group[~group["trade_id"].isin(stored[0])]
+            if len(group):
+                self._trades.updateValue((int(block),), tuple([*old, *group[x].tolist()] for old, x in zip(stored, _TRADE)))
+                unseen.append(group)
+        return pd.concat(unseen)
 
     def close(self) -> None:
         pass
@@ -122,15 +119,19 @@ def enrich(trades: DataFrame, versions: DataFrame) -> DataFrame:
     """Revisions of trades from a stream of trades and one of customer versions, both with ``arrived_at``.
 
     Repeated trades (by ``trade_id``) and versions change nothing. How the input is cut into batches decides how many
-    revisions a trade has, never its last one.
+    revisions a trade has, never its last one. The rows of one batch for one share are held together, so size batches to that.
     """
     use_large_state(trades.sparkSession)
-    left = trades.select("customer_id", F.pmod(F.xxhash64("trade_id"), F.lit(SHARES)).alias("share"), F.lit(True).alias("is_trade"), "trade_id",
+
+    def share(part: Column) -> Column:
+        return F.pmod(F.xxhash64("customer_id", part), F.lit(SHARES)).alias("share")
+
+    left = trades.select(share(F.pmod(F.xxhash64("trade_id"), F.lit(PARTS))), F.lit(True).alias("is_trade"), "trade_id", "customer_id",
                          F.unix_micros("ts").alias("ts_us"), F.unix_micros("arrived_at").alias("arrived_us"), "info")
-    right = versions.select("customer_id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))).alias("share"),
-                            F.lit(False).alias("is_trade"), F.lit(0).cast("long").alias("trade_id"), F.unix_micros("ts").alias("ts_us"),
-                            F.unix_micros("arrived_at").alias("arrived_us"), "info")
-    out = left.unionByName(right).groupBy("customer_id", "share").transformWithStateInPandas(_Enrich(), _OUTPUT, "append", "none")
+    right = versions.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))).alias("part")).select(
+        share(F.col("part")), F.lit(False).alias("is_trade"), F.lit(0).cast("long").alias("trade_id"), "customer_id",
+        F.unix_micros("ts").alias("ts_us"), F.unix_micros("arrived_at").alias("arrived_us"), "info")
+    out = left.unionByName(right).groupBy("share").transformWithStateInPandas(_Enrich(), _OUTPUT, "append", "none")
     return out.select("trade_id", "revision", F.timestamp_micros("ts_us").alias("ts"), "customer_id", "info",
                       F.timestamp_micros("first_us").alias("first_version_ts"), "first_customer_info",
                       F.timestamp_micros("version_us").alias("version_ts"), "customer_info")

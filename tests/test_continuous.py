@@ -138,6 +138,15 @@ def test_enrichment_is_the_same_however_the_input_is_cut(spark, tmp_path):
     assert rows_of_spark(whole) == rows_of_spark(cut)
 
 
+def test_many_customers_share_a_key_of_the_state(spark, tmp_path):
+    trades = [(i, ts(100), i, "BUY", ts(101)) for i in range(700)]
+    versions = [(i, ts(i % 90), f"v{i}", ts(50)) for i in range(700)]
+    now = _run_enrichment(spark, str(tmp_path), [(trades, versions)])[1]
+    assert {(r.trade_id, r.first_customer_info, r.customer_info) for r in now.collect()} == {(i, f"v{i}", f"v{i}") for i in range(700)}
+    keys = spark.read.format("statestore").option("stateVarName", "latest").load(str(tmp_path / "checkpoint"))
+    assert 0 < keys.count() <= enrichment.SHARES
+
+
 def test_forecasts_go_on_after_a_restart(spark, tmp_path):
     def ride(ride_id, start, minutes, arrived, is_start):
         # One destination and heading for all.
