@@ -147,6 +147,15 @@ def test_many_customers_share_a_key_of_the_state(spark, tmp_path):
     assert 0 < keys.count() <= enrichment.SHARES
 
 
+def test_many_models_share_a_key_of_the_state(spark, tmp_path):
+    # Two rides of ten and twenty minutes to each of 350 cells, then a start.
+    rows = [(i * 3 + k, k == 2, ts(0), ts(600 * (k + 1)), -73.98, 40.75, -73.9, 40.55 + i * 0.00125 / 2, 1, 1, 1, ts(k)) for i in range(700) for k in range(3)]
+    out = _cut_runs(spark, str(tmp_path), rows, jobs.RIDE_SCHEMA, [range(len(rows))], forecasts.forecast)
+    assert {r.predicted for r in forecasts.forecasts(spark, out).collect()} <= {14, 15}
+    keys = spark.read.format("statestore").option("stateVarName", "learnt").load(str(tmp_path / "checkpoint"))
+    assert 0 < keys.count() <= forecasts.SHARES
+
+
 def test_forecasts_go_on_after_a_restart(spark, tmp_path):
     def ride(ride_id, start, minutes, arrived, is_start):
         # One destination and heading for all.
