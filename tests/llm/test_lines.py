@@ -58,6 +58,23 @@ def test_similar_lines_leave_no_shuffle_files_of_their_joins(spark, shuffle_file
     assert left.where("removed_lines = 0").count() == 1
 
 
+def test_near_copies_are_not_compared_each_with_each(spark, monkeypatch):
+    # Made up for the test: 300 lines of twenty words that differ in one.
+    texts = [" ".join(f"other{i}" if k == i % 20 else f"word{k}" for k in range(20)) for i in range(300)]
+    compared, write = [], lines.written
+
+    def counted(df, label):
+        table = write(df, label)
+        if "at2" in table.columns and "at" in table.columns:
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(lines, "written", counted)
+    found = lines.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == plain(list(enumerate(texts)))
+    assert 0 < sum(compared) < 10 * len(texts)
+
+
 def test_pipeline_packs_what_the_stages_leave(spark, data_root):
     table, counts = f"{data_root}/sf0.001", []
     docs = spark.read.parquet(f"{table}/documents.parquet")
