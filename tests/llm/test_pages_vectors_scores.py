@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from eventide.llm import caps, compression, pages
 from pyspark.sql import functions as F
 
@@ -113,3 +114,22 @@ def test_a_known_line_costs_less_than_its_tokens(spark):
     found = {r.doc_id: r for r in compression.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 41).collect()}
     assert found[41].base_score < found[41].score < 0
     assert found[42].score < found[41].score and math.isclose(found[42].base_score, found[41].base_score)
+
+
+def test_scores_do_not_depend_on_blocks_and_shares(spark, monkeypatch):
+    # Made up for the test: texts of many blocks, some longer than a window of symbols.
+    texts = [None, "", *(" ".join(f"w{i * k % 13}" for k in range(1, 3 + i * 5 % 31)) for i in range(40))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").cache()
+    whole = {r.doc_id: r for r in compression.score(table, F.col("doc_id") < 30).collect()}
+    for name in ("BLOCK_BYTES", "SHARE_BYTES"):
+        monkeypatch.setattr(compression, name, 700)
+    parts = {r.doc_id: r for r in compression.score(table, F.col("doc_id") < 30).collect()}
+    assert len(parts) == len(texts) and parts == whole
+    assert all(math.isclose(parts[i].score, plain_score(texts[i], texts[:30])) for i in (0, 1, 17, 41))
+
+
+def test_a_context_costs_a_few_bytes_on_its_way():
+    # Made up for the test.
+    text = " ".join(f"{i * 7919 % 1000} and {i * 31 % 97}" for i in range(20000))
+    items = np.unique(np.concatenate(list(compression._events(pa.array([text])))))
+    assert len(compression._packed(np.diff(items, prepend=0))) < 3 * len(items)
